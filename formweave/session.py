@@ -46,3 +46,20 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` under the shared folder."""
     stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{shared_dir(spark)}/formweave/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def ensure_importable(spark: SparkSession) -> None:
+    """Let Python workers import this package when it is only on the driver's path (local runs).
+
+    On a cluster the package is installed on the executors or shipped with ``--py-files``; there
+    the extra path entry is simply unused.
+    """
+    import os
+
+    import formweave
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(formweave.__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([root, *paths])

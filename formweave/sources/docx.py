@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formweave.schema import DOCS_SCHEMA
+from formweave.session import ensure_importable
 
 W = "{http://schemas.openxmlformats.org/wordprocessingml/2006/main}"
 REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -132,6 +133,7 @@ def decode_documents(files: DataFrame, decoders: dict[str, Callable[[bytes], Dec
                     out[key].append(value)
             yield pa.RecordBatch.from_pydict(out, schema=_ARROW_SCHEMA)
 
+    ensure_importable(files.sparkSession)
     return files.select("path", "file_name", "format", "content").mapInArrow(decode, DOCS_SCHEMA)
 
 

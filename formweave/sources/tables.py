@@ -67,3 +67,17 @@ class Corpus:
     @property
     def item_rules(self) -> DataFrame:
         return self.rule("item_rules")
+
+
+def stream_source(spark: SparkSession, location: str) -> tuple[str, dict[str, str]]:
+    """Folder and reader options that stream the table at ``location``.
+
+    A streaming file source watches a folder. A table stored as a single file is streamed from
+    its parent folder, filtered to that file name.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path) and fs.getFileStatus(path).isFile():
+        return str(path.getParent().toString()), {"pathGlobFilter": path.getName()}
+    return location, {}

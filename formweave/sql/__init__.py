@@ -1,0 +1 @@
+"""Reference SQL (DuckDB dialect) that states what some queries return, for cross-checking."""

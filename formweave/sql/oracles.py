@@ -1,0 +1,3 @@
+"""Reference SQL for queries whose result DuckDB can state directly over the corpus tables."""
+
+ORACLES: dict[str, str] = {}
