@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from formweave.functions import combine_equipment, strip_whitespace
+from formweave.functions import strip_whitespace
 from formweave.schema import EQUIPMENT_PARTS, NEW, OLD
 
 
@@ -37,11 +37,18 @@ def _gated_rules(cell_rules: DataFrame) -> DataFrame:
     )
 
 
-def extract_cells(docs: DataFrame, cell_rules: DataFrame, doc_type: str) -> DataFrame:
-    """One row per document of ``doc_type`` and applicable step; value is the stripped cell, null when absent."""
-    rules = F.broadcast(_gated_rules(cell_rules.filter(F.col("doc_type") == doc_type)))
-    d = docs.filter(F.col("doc_type") == doc_type).select("path", "doc_type", "tables")
-    joined = d.join(rules, "doc_type", "inner")
+def extract_cells(docs: DataFrame, cell_rules: DataFrame, doc_type: str | None = None) -> DataFrame:
+    """One row per document and applicable step; value is the stripped cell, null when absent.
+
+    Each document meets the rules of its own ``doc_type`` through one broadcast equi-join; with
+    ``doc_type`` given, only that layout is read.
+    """
+    rules = _gated_rules(cell_rules)
+    d = docs.select("path", "doc_type", "tables")
+    if doc_type is not None:
+        rules = rules.filter(F.col("doc_type") == doc_type)
+        d = d.filter(F.col("doc_type") == doc_type)
+    joined = d.join(F.broadcast(rules), "doc_type", "inner")
     gate_ok = F.col("gate_row").isNull() | (F.size(F.get("tables", F.col("gate_table"))) > F.col("gate_row"))
     cell = F.get(F.get(F.get("tables", F.col("table_no")), F.col("row_no")), F.col("col_no"))
     return joined.filter(F.coalesce(gate_ok, F.lit(False))).select(
@@ -72,15 +79,9 @@ def stop_at_first_missing(cells: DataFrame) -> DataFrame:
 
 
 def positional_values(kept: DataFrame) -> DataFrame:
-    """Field values of positional forms: the kept cells, with the two equipment parts combined.
+    """Field values of positional forms: the kept cells, equipment parts included as helper fields.
 
-    ``equipment`` is ``part 1 + ", " + part 2`` when both parts survived; helper parts are dropped.
+    The record step joins the two parts as ``part 1 + ", " + part 2`` when both survived.
     """
-    plain = kept.filter(~F.col("field").isin(EQUIPMENT_PARTS)).select("path", "field", "value")
-    first, second = EQUIPMENT_PARTS
-    parts = kept.filter(F.col("field").isin(EQUIPMENT_PARTS)).groupBy("path").agg(
-        F.max(F.when(F.col("field") == first, F.col("value"))).alias("p1"),
-        F.max(F.when(F.col("field") == second, F.col("value"))).alias("p2"),
-    )
-    equipment = parts.select("path", F.lit("equipment").alias("field"), combine_equipment("p1", "p2").alias("value"))
-    return plain.unionByName(equipment.filter(F.col("value").isNotNull()))
+    return kept.select("path", "field", "value")
+

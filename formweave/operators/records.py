@@ -5,19 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formweave.functions import annotate_event_format, annotate_responsible
+from formweave.functions import annotate_event_format, annotate_responsible, combine_equipment
 from formweave.schema import (
+    EQUIPMENT_PARTS,
     ERROR,
     EXTRA_FIELD,
     FAILED_TYPES,
     FIELDS,
     NUMBERED,
     NUMBERED_FORM_DEPARTMENT,
+    OLD,
     PHONE_FIELD,
     RECORD_COLUMNS,
 )
 
-HELPERS = [PHONE_FIELD, EXTRA_FIELD]
+HELPERS = [PHONE_FIELD, EXTRA_FIELD, *EQUIPMENT_PARTS]
 # Marks, in the values relation, a document whose extraction failed as a whole.
 FAILED_MARK = "__failed__"
 
@@ -27,7 +29,8 @@ def pivot_records(docs: DataFrame, values: DataFrame, failed: DataFrame | None =
 
     ``docs`` has ``path, file_name, format, doc_type, error``; ``values`` has ``path, field,
     value`` with at most one value per document and field. Fields no branch filled are ``""``.
-    Numbered forms get the fixed organiser and the phone and extra-requirement suffixes.
+    Numbered forms get the fixed organiser and the phone and extra-requirement suffixes; old DOCX
+    forms get their equipment from the two equipment parts.
     ``failed`` lists documents whose extraction failed as a whole; they become ``error`` records.
 
     The document keys and the values are unioned and grouped once by ``path``, which keeps
@@ -58,10 +61,13 @@ def pivot_records(docs: DataFrame, values: DataFrame, failed: DataFrame | None =
     grouped = grouped.filter(F.col("doc_type").isNotNull())
     failed_doc = F.coalesce(F.col("_failed"), F.lit(False))
     numbered = F.col("doc_type") == NUMBERED
+    old = F.col("doc_type") == OLD
 
     def field(f: str) -> Column:
         value = F.col(f)
-        if f == "department":
+        if f == "equipment":
+            value = F.when(old, combine_equipment(*EQUIPMENT_PARTS)).otherwise(value)
+        elif f == "department":
             value = F.when(numbered, F.coalesce(value, F.lit(NUMBERED_FORM_DEPARTMENT))).otherwise(value)
         elif f == "responsible":
             value = F.when(numbered, annotate_responsible(value, PHONE_FIELD)).otherwise(value)

@@ -69,8 +69,8 @@ def with_mode(docs: DataFrame, compat: bool) -> DataFrame:
 
 def positional_branch(docs: DataFrame, cell_rules: DataFrame) -> DataFrame:
     """Values of new and old DOCX forms (cells, first-missing rule, combined equipment)."""
-    cells = P.extract_cells_new(docs, cell_rules).unionByName(P.extract_cells_old(docs, cell_rules))
-    kept = P.stop_at_first_missing(cells.repartition("path"))
+    positional = docs.filter(F.col("doc_type").isin(NEW, OLD))
+    kept = P.stop_at_first_missing(P.extract_cells(positional, cell_rules).repartition("path"))
     return P.positional_values(kept)
 
 
@@ -105,10 +105,9 @@ def numbered_branch(docs: DataFrame, item_rules: DataFrame, compat: bool = False
 
 def branch_values(docs: DataFrame, rules: Rules, compat: bool = False) -> tuple[DataFrame, DataFrame | None]:
     """Resolved ``path, field, value`` rows of every branch, and the failed documents."""
-    positional = docs.filter(F.col("doc_type").isin(NEW, OLD))
     text_values, failed = text_branch(docs, rules.keyword_rules, compat)
     values = (
-        positional_branch(positional, rules.cell_rules)
+        positional_branch(docs, rules.cell_rules)
         .unionByName(table_branch(docs, rules.keyword_rules))
         .unionByName(text_values)
         .unionByName(numbered_branch(docs, rules.item_rules, compat))

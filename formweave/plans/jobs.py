@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formweave.functions import base_name, normalize_whitespace, phone_digits, responsible_phone, schedule_tokens
+from formweave.functions import base_name, combine_equipment, normalize_whitespace, phone_digits, responsible_phone, schedule_tokens
 from formweave.functions import strip_whitespace
 from formweave.operators import lines as L
 from formweave.operators import positional as P
@@ -24,6 +24,7 @@ from formweave.plans import standalone as S
 from formweave.plans import store as ST
 from formweave.schema import (
     DOC_COLUMNS,
+    EQUIPMENT_PARTS,
     FIELDS,
     NEW,
     NUMBERED,
@@ -243,8 +244,7 @@ def stop_at_first_missing_job(spark: SparkSession, folder: str) -> DataFrame:
     """Positional cells kept before each document's first absent cell."""
     c, rules = _setup(spark, folder)
     docx = _routed_docx(c)
-    cells = P.extract_cells_new(docx, rules.cell_rules).unionByName(P.extract_cells_old(docx, rules.cell_rules))
-    return P.stop_at_first_missing(cells.repartition("path"))
+    return P.stop_at_first_missing(P.extract_cells(docx, rules.cell_rules).repartition("path"))
 
 
 # Field post-processing
@@ -255,8 +255,14 @@ def combine_equipment_job(spark: SparkSession, folder: str) -> DataFrame:
     c, rules = _setup(spark, folder)
     docx = _routed_docx(c)
     kept = P.stop_at_first_missing(P.extract_cells_old(docx, rules.cell_rules).repartition("path"))
-    old = P.positional_values(kept).filter(F.col("field") == "equipment")
-    old = old.select("path", F.lit(OLD).alias("doc_type"), F.col("value").alias("equipment"))
+    first, second = EQUIPMENT_PARTS
+    parts = kept.filter(F.col("field").isin(EQUIPMENT_PARTS)).groupBy("path").agg(
+        F.max(F.when(F.col("field") == first, F.col("value"))).alias(first),
+        F.max(F.when(F.col("field") == second, F.col("value"))).alias(second),
+    )
+    old = parts.filter(F.col(first).isNotNull() & F.col(second).isNotNull()).select(
+        "path", F.lit(OLD).alias("doc_type"), combine_equipment(first, second).alias("equipment")
+    )
     pdfs = _routed_pdfs(c)
     numbered = X.numbered_branch(pdfs, rules.item_rules).filter(F.col("field") == "equipment")
     numbered = numbered.select("path", F.lit(NUMBERED).alias("doc_type"), F.col("value").alias("equipment"))

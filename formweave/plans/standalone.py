@@ -16,7 +16,7 @@ from formweave.operators import tables as T
 from formweave.operators.records import drop_failed, pivot_records
 from formweave.operators.routing import standalone_type
 from formweave.plans.extract import Rules, positional_branch
-from formweave.schema import FIELDS, NEW, OLD, TABLE_FORM, TEXT_FORM
+from formweave.schema import FIELDS, TABLE_FORM, TEXT_FORM
 
 
 def with_standalone_type(docs: DataFrame) -> DataFrame:
@@ -41,9 +41,8 @@ def phrase_values(docs: DataFrame, keyword_rules: DataFrame) -> DataFrame:
 def standalone_all(docs: DataFrame, rules: Rules) -> DataFrame:
     """Standalone records of every document, failures included."""
     docs = with_standalone_type(docs)
-    positional = docs.filter(F.col("doc_type").isin(NEW, OLD))
     values = (
-        positional_branch(positional, rules.cell_rules)
+        positional_branch(docs, rules.cell_rules)
         .unionByName(section_values(docs, rules.keyword_rules))
         .unionByName(phrase_values(docs, rules.keyword_rules))
     )

@@ -75,9 +75,6 @@ def write_table(df: DataFrame, location: str, format: str = "parquet", on_empty:
     if on_empty not in EMPTY_POLICIES:
         raise ValueError(f"on_empty must be one of {EMPTY_POLICIES}")
     spark = df.sparkSession
-    if on_empty == "main" and df.isEmpty():
-        _write_pointer(spark, location, "")
-        return None
     version = _new_version()
     target = f"{location.rstrip('/')}/{version}"
     writer = df.write.mode("errorifexists")
@@ -96,10 +93,20 @@ def write_table(df: DataFrame, location: str, format: str = "parquet", on_empty:
         writer.json(target)
     else:
         raise ValueError(f"unsupported format {format}")
+    if on_empty == "main" and _is_empty(spark, target, format):
+        _write_pointer(spark, location, "")
+        return None
     _write_pointer(spark, location, version)
     return target
 
 
+def _is_empty(spark: SparkSession, folder: str, format: str) -> bool:
+    """Whether a folder just written holds no rows (Parquet answers from file footers)."""
+    if format == "parquet":
+        return spark.read.parquet(folder).isEmpty()
+    return spark.read.text(folder).isEmpty()
+
+
 def read_output(spark: SparkSession, location: str, format: str = "parquet", schema=None) -> DataFrame | None:
     """Read the current table at ``location``; None when the location holds no output."""
     current = current_version(spark, location)
@@ -137,12 +144,12 @@ def write_json(records: DataFrame, location: str) -> str | None:
     """Write the records as UTF-8 JSON lines, replacing earlier output; nothing is written for no records."""
     lines = json_lines(records)
     spark = records.sparkSession
-    if lines.isEmpty():
-        _write_pointer(spark, location, "")
-        return None
     version = _new_version()
     target = f"{location.rstrip('/')}/{version}"
     lines.select("line").write.mode("errorifexists").option("compression", "none").text(target)
+    if _is_empty(spark, target, "text"):
+        _write_pointer(spark, location, "")
+        return None
     _write_pointer(spark, location, version)
     return target
 

@@ -25,7 +25,7 @@ def rules(df: DataFrame, limit: int = MAX_RULE_ROWS) -> DataFrame:
     n = df.count()
     if n > limit:
         return df
-    return F.broadcast(df)
+    return F.broadcast(df.cache())
 
 
 class Corpus:
