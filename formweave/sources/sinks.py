@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from formweave.schema import FIELD_LABELS, FIELDS
 
 POINTER = "_CURRENT"
+# CSV marker for null, so that null and "" stay distinct through a round trip.
+CSV_NULL = "\\N"
 
 # With no rows, "main" leaves no output and "standalone" leaves a table with the schema only.
 EMPTY_POLICIES = ("main", "standalone")
@@ -68,8 +70,8 @@ def write_table(df: DataFrame, location: str, format: str = "parquet", on_empty:
     """Replace the table stored at ``location`` with ``df``; returns the new version folder.
 
     Parquet is lossless for every column type used here (``""`` and null stay distinct and
-    leading spaces survive). CSV is offered for hand-off and is written with quoting that keeps
-    empty strings and surrounding spaces. With no rows, ``on_empty="main"`` leaves no table and
+    leading spaces survive). CSV is offered for hand-off; every value is quoted, so surrounding
+    spaces and newlines survive, and null is written as ``\\N`` so it stays distinct from ``""``. With no rows, ``on_empty="main"`` leaves no table and
     ``on_empty="standalone"`` leaves a schema-only table.
     """
     if on_empty not in EMPTY_POLICIES:
@@ -84,6 +86,7 @@ def write_table(df: DataFrame, location: str, format: str = "parquet", on_empty:
         (
             writer.option("header", "true")
             .option("quoteAll", "true")
+            .option("nullValue", CSV_NULL)
             .option("emptyValue", '""')
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
@@ -120,6 +123,7 @@ def read_output(spark: SparkSession, location: str, format: str = "parquet", sch
     if format == "csv":
         return (
             reader.option("header", "true")
+            .option("nullValue", CSV_NULL)
             .option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
