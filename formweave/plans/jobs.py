@@ -508,3 +508,14 @@ def standalone_extract_job(spark: SparkSession, folder: str) -> DataFrame:
     write_table(S.standalone_extract(docs, rules), f"{run}/records", on_empty="standalone")
     return read_output(spark, f"{run}/records")
 
+
+
+def export_batch_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The export sheet of the record table: file name, layout tag and the 13 labelled fields."""
+    return R.report_rows(_extract(spark, folder))
+
+
+def processing_status_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One status row per scanned document: processed, or the decode error message."""
+    c, rules = _setup(spark, folder)
+    return R.processing_status(X.extract_all(_stored_docs(spark, c), rules))
