@@ -15,6 +15,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # File contents are decoded in Arrow batches; keep a batch of raw files small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.sql.files.maxPartitionBytes": str(64 * 1024 * 1024),
     "spark.sql.parquet.filterPushdown.stringPredicate": "true",
 }
