@@ -489,11 +489,8 @@ def reextract_changed_files_job(spark: SparkSession, folder: str) -> DataFrame:
     """Names whose files changed since they were stored, re-extracted, with what would change."""
     c, rules = _setup(spark, folder)
     store = c.record_store
-    scanned = _scanned(c)
-    names = ST.changed_names(c.files, scanned, store)
-    paths = scanned.join(names, "file_name", "left_semi").select("path")
-    files = c.files.join(paths, "path", "left_semi")
-    pages = c.pages.join(paths, "path", "left_semi")
+    files = ST.files_of_names(c.files, ST.changed_names(c.files, store))
+    pages = c.pages.join(files.select("path"), "path", "left_semi")
     docs = X.store_docs(files, pages, new_run_dir(spark, "docs"))
     records = X.extract_forms(docs, rules)
     return ST.compare_with_store(records, c.files, store)

@@ -219,6 +219,15 @@ EXTRACT_PHRASE_TEXT = (
     )
 )
 
+EXTRACT_SECTION_TABLES = MATCH_LABELS_BY_SECTION.replace(
+    "SELECT path, field, arg_max(value, (table_no, row_no)) AS value FROM hits GROUP BY path, field",
+    ",\nsection_values AS (SELECT path, field, arg_max(value, (table_no, row_no)) AS value FROM hits GROUP BY path, field)\n"
+    + _pivot(
+        "section_values",
+        "(SELECT path FROM first_pages WHERE error IS NULL AND n_pages > 0 AND coalesce(len(tables), 0) > 0)",
+    ),
+)
+
 NUMBERED_FIELDS = ITEMS + """,
 numbered_docs AS (SELECT path FROM routed WHERE doc_type = 'old_pdf_format'),
 last_items AS (
@@ -312,6 +321,7 @@ BY_QUERY = {
     "last_value_wins": LAST_VALUE_WINS,
     "extract_pdf_text": EXTRACT_PDF_TEXT,
     "extract_phrase_text": EXTRACT_PHRASE_TEXT,
+    "extract_section_tables": EXTRACT_SECTION_TABLES,
     "annotate_record": ANNOTATE_RECORD,
     "extract_numbered_forms": EXTRACT_NUMBERED_FORMS,
     "normalize_whitespace": NORMALIZE_WHITESPACE,

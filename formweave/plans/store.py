@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formweave.functions import base_name
+from formweave.operators.joins import salted_semi_join
 from formweave.operators.records import merge_results
 from formweave.schema import FIELDS
+from formweave.sources.scan import scan_documents
 from formweave.sources.sinks import read_output, write_table
 
 STORE_COLUMNS = ["file_name", "path", "doc_type", *FIELDS]
@@ -38,13 +41,27 @@ def upsert_record_store(fresh: DataFrame, location: str) -> DataFrame:
     return read_output(spark, location)
 
 
-def changed_names(files: DataFrame, scanned: DataFrame, store: DataFrame) -> DataFrame:
-    """File names that may need re-extraction: absent from the store, or with a file modified after it."""
-    modified = scanned.select("path", "file_name").join(files.select("path", "modified_at"), "path")
-    stored = store.select("file_name", "updated_at")
-    joined = modified.join(stored, "file_name", "left")
+def changed_names(files: DataFrame, store: DataFrame) -> DataFrame:
+    """File names that may need re-extraction: absent from the store, or with a file modified after it.
+
+    Files are first reduced to one row per name (latest modification), combined map-side, so a
+    name shared by a large part of the corpus is not joined row by row.
+    """
+    latest = (
+        scan_documents(files, keep=("modified_at",))
+        .groupBy("file_name")
+        .agg(F.max("modified_at").alias("modified_at"))
+    )
+    joined = latest.join(store.select("file_name", "updated_at"), "file_name", "left")
     newer = F.col("updated_at").isNull() | (F.col("modified_at") > F.col("updated_at"))
-    return joined.filter(newer).select("file_name").distinct()
+    return joined.filter(newer).select("file_name")
+
+
+def files_of_names(files: DataFrame, names: DataFrame) -> DataFrame:
+    """The rows of ``files`` whose base name is one of ``names`` (one row per name)."""
+    named = files.withColumn("_name", base_name("path"))
+    keep = names.select(F.col("file_name").alias("_name"))
+    return salted_semi_join(named, keep, "_name", "path").drop("_name")
 
 
 def compare_with_store(records: DataFrame, files: DataFrame, store: DataFrame) -> DataFrame:

@@ -29,24 +29,26 @@ def _format_of(path: F.Column) -> F.Column:
     return fmt
 
 
-def scan_documents(files: DataFrame) -> DataFrame:
+def scan_documents(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Keep the files whose name ends in ``.docx`` or ``.pdf`` (exact case) and tag their format.
 
     ``files`` holds one row per file with ``path``, ``length`` and ``content``. The suffix test is a
     plain ``endsWith`` on ``path``, so it reaches the Parquet scan as a pushed filter, and the
-    ``content`` column is only read when a later step uses it. Hidden, lock and archive names are
-    kept, as a full directory walk would keep them.
+    ``content`` column is only read when a later step uses it. Columns named in ``keep`` are
+    carried along. Hidden, lock and archive names are kept, as a full directory walk would keep
+    them.
     """
     path = F.col("path")
-    keep = None
+    wanted = None
     for suffix in SUFFIX_FORMATS:
-        keep = path.endswith(suffix) if keep is None else keep | path.endswith(suffix)
-    return files.filter(keep).select(
+        wanted = path.endswith(suffix) if wanted is None else wanted | path.endswith(suffix)
+    return files.filter(wanted).select(
         "path",
         base_name(path).alias("file_name"),
         _format_of(path).alias("format"),
         F.col("length").cast("bigint").alias("length"),
         "content",
+        *keep,
     )
 
 
