@@ -62,22 +62,33 @@ def read_records(spark: SparkSession, location: str) -> DataFrame:
 
 
 def upsert(records: DataFrame, location: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge ``records`` into the bucketed record table at ``location``; the greatest path wins per name."""
+    """Merge ``records`` into the bucketed record table at ``location``; the greatest path wins per name.
+
+    The incoming records are first written to a staging folder, which runs their extraction
+    exactly once and cuts the lineage; the touched buckets are then listed from that table,
+    merged with their current folders and written as new bucket folders, and the manifest is
+    replaced last.
+    """
     spark = records.sparkSession
-    fresh = records.select(*OUTPUT).withColumn("bucket", bucket_of(F.col("file_name"), buckets))
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    run = f"v={stamp}-{uuid.uuid4().hex[:8]}"
+    staging = f"{location}/staging/{run}"
+    records.select(*OUTPUT).withColumn("bucket", bucket_of(F.col("file_name"), buckets)).write.mode(
+        "errorifexists"
+    ).parquet(staging)
+    fresh = spark.read.parquet(staging)
     touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
     if not touched:
         return
     manifest = _manifest(spark, location)
     old_folders = [manifest[b] for b in touched if b in manifest]
-    merged = fresh
+    merged = fresh.select("bucket", *OUTPUT)
     if old_folders:
         current = spark.read.parquet(*old_folders).select(*OUTPUT)
         merged = merged.unionByName(current.withColumn("bucket", bucket_of(F.col("file_name"), buckets)))
     best = merged.groupBy("bucket", "file_name").agg(F.max_by(F.struct(*OUTPUT), "path").alias("r"))
-    out = best.select("bucket", *[F.col("r." + c).alias(c) for c in OUTPUT if c != "file_name"], "file_name")
-    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    folder = f"{location}/data/v={stamp}-{uuid.uuid4().hex[:8]}"
+    out = best.select("bucket", *[F.col("r." + c).alias(c) for c in OUTPUT])
+    folder = f"{location}/data/{run}"
     out.write.mode("errorifexists").partitionBy("bucket").parquet(folder)
     for b in touched:
         manifest[b] = f"{folder}/bucket={b}"
