@@ -52,9 +52,9 @@ def tag_lines_by_prefix(lines: DataFrame, keyword_rules: DataFrame, compat: bool
     """Tag each line with the lowest ``(field_rank, keyword_rank)`` keyword that starts it.
 
     ``head`` is the rest of the line after the keyword with leading colons and whitespace removed.
-    With ``compat=True`` it is the reference program's reading: only the single character after
+    With ``compat=True`` it is the legacy extractor's reading: only the single character after
     the keyword, or ``""`` if it is a colon; the extra column ``bad`` marks a line equal to its
-    keyword, which made the reference program fail on the whole document.
+    keyword, which made the legacy extractor fail on the whole document.
     """
     kw = keyword_rules.select("field", "field_rank", "keyword", "keyword_rank")
     tagged = _tagged(lines, kw, F.col("line").startswith(F.col("keyword")), F.struct("field_rank", "keyword_rank"))
@@ -116,8 +116,8 @@ def carry_field_forward(tagged: DataFrame) -> DataFrame:
 def assemble_blocks(blocks: DataFrame, keep_empty_head: bool = False) -> DataFrame:
     """Join a block's head and continuation lines with single spaces, in line order.
 
-    An empty head is left out; ``keep_empty_head=True`` keeps it, which gives the reference
-    program's leading space.
+    An empty head is left out; ``keep_empty_head=True`` keeps it, which gives the legacy
+    extractor's leading space.
     """
     is_head = F.col("head").isNotNull()
     head = F.col("head") if keep_empty_head else F.nullif(F.col("head"), F.lit(""))

@@ -52,7 +52,7 @@ def store_docs(files: DataFrame, pages: DataFrame, location: str) -> DataFrame:
     """Build, route (in both modes) and store the documents once; returns the stored table.
 
     The table is partitioned by the default layout tag, so a branch's filter on ``doc_type``
-    prunes to its own folder. ``compat_doc_type`` holds the reference program's tag.
+    prunes to its own folder. ``compat_doc_type`` holds the tag of compatibility mode.
     """
     docs = build_docs(files, pages)
     routed = docs.withColumn("doc_type", doc_type(False)).withColumn("compat_doc_type", doc_type(True))
@@ -88,7 +88,7 @@ def text_lines(docs: DataFrame, tag: str) -> DataFrame:
 
 
 def text_branch(docs: DataFrame, keyword_rules: DataFrame, compat: bool = False) -> tuple[DataFrame, DataFrame | None]:
-    """Values of free-text PDFs and, in compat mode, the documents the reference program failed on."""
+    """Values of free-text PDFs and, in compat mode, the documents the legacy extractor failed on."""
     tagged = L.tag_lines_by_prefix(text_lines(docs, PDF_TEXT), keyword_rules, compat)
     blocks = L.assemble_blocks(L.carry_field_forward(tagged), keep_empty_head=compat)
     values = L.last_value_wins(blocks)

@@ -396,7 +396,7 @@ def extract_forms_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_forms_compat_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The record table as the reference program computes it, written and read back."""
+    """The record table in compatibility mode (legacy behaviour kept), written and read back."""
     return _saved(_extract(spark, folder, compat=True), spark, "records_compat").select(*RECORD_OUT)
 
 

@@ -1,10 +1,10 @@
 """Writing record tables, reports and JSON-lines exports.
 
-Each write goes to a fresh version folder under the output location, and a small pointer file
-(``_CURRENT``) is then replaced to name it. Readers follow the pointer, so they see either the
-old or the new output, never a half-written one, and a rerun never deletes the folder it was
-given. An empty pointer means "no output", which is how the main empty-output policy leaves
-nothing behind.
+Each write goes to a fresh version folder under the output location, and a small marker file
+(``_CURRENT.<version>``) is then created to name it. Markers are only ever added, never replaced
+or removed; readers follow the greatest one, so they see either the old or the new output, never
+a half-written one, and nothing a caller stored at the location is deleted. An empty marker
+means "no output", which is how the main empty-output policy leaves nothing behind.
 """
 
 from __future__ import annotations
@@ -34,25 +34,28 @@ def _hadoop(spark: SparkSession, location: str):
 
 
 def _write_pointer(spark: SparkSession, location: str, version: str) -> None:
+    """Add the marker that makes ``version`` current; an empty ``version`` means no output."""
     jvm, fs, base = _hadoop(spark, location)
     fs.mkdirs(base)
     tmp = jvm.org.apache.hadoop.fs.Path(base, f".{POINTER}.{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     out.write(bytearray(version.encode("utf-8")))
     out.close()
-    target = jvm.org.apache.hadoop.fs.Path(base, POINTER)
-    if not fs.rename(tmp, target):
-        fs.delete(target, False)
-        fs.rename(tmp, target)
+    marker = jvm.org.apache.hadoop.fs.Path(base, f"{POINTER}.{_new_version()}")
+    if not fs.rename(tmp, marker):
+        raise IOError(f"could not publish {marker}")
 
 
 def current_version(spark: SparkSession, location: str) -> str | None:
     """The folder holding the current output at ``location``, or None when there is none."""
     jvm, fs, base = _hadoop(spark, location)
-    pointer = jvm.org.apache.hadoop.fs.Path(base, POINTER)
-    if not fs.exists(pointer):
+    if not fs.exists(base):
         return None
-    stream = fs.open(pointer)
+    names = [st.getPath().getName() for st in fs.listStatus(base)]
+    markers = sorted(n for n in names if n.startswith(POINTER + "."))
+    if not markers:
+        return None
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(base, markers[-1]))
     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
     line = reader.readLine()
     reader.close()

@@ -5,12 +5,16 @@ aggregate keyed by ``path`` keeps, per file, the first page seen so far (by ``pa
 set of page numbers and any decode error; it lives in the checkpointed state store, so a
 restart resumes where the last committed micro-batch ended. Each micro-batch re-extracts only
 the files whose state changed and appends their records, tagged with the batch id, to the
-record table; a replayed batch overwrites its own folder, so nothing is duplicated. The current
-record of a file is the one from its latest batch.
+record table. A batch replayed after a restart writes the same records again into a new attempt
+folder of the same batch id; nothing is overwritten or removed. The current record of a file is
+the one from its latest batch (any attempt of it, as every attempt holds the same records).
 """
 
 from __future__ import annotations
 
+import datetime
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,7 +70,9 @@ def make_batch_writer(pdfs: DataFrame, rules: Rules, location: str):
     def write_batch(state: DataFrame, batch_id: int) -> None:
         docs = docs_from_state(state, pdfs).withColumn("doc_type", doc_type())
         records = extract_all(docs, rules).select(*OUTPUT)
-        records.write.mode("overwrite").parquet(f"{location}/batch_id={batch_id}")
+        stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        attempt = f"{stamp}-{uuid.uuid4().hex[:8]}"
+        records.write.mode("errorifexists").parquet(f"{location}/batch_id={batch_id}/attempt={attempt}")
 
     return write_batch
 
@@ -107,7 +113,7 @@ def current_records(spark: SparkSession, location: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return spark.createDataFrame([], ", ".join(f"{c} string" for c in OUTPUT))
         raise
-    latest = log.groupBy("path").agg(F.max_by(F.struct(*OUTPUT), "batch_id").alias("r"))
+    latest = log.groupBy("path").agg(F.max_by(F.struct(*OUTPUT), F.struct("batch_id", "attempt")).alias("r"))
     return latest.select(*[F.col("r." + c).alias(c) for c in OUTPUT])
 
 

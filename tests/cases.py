@@ -5,7 +5,7 @@ from __future__ import annotations
 from formweave.schema import DOCS_SCHEMA
 
 # Each case: the document (format, tables, text, n_pages, error) and the expected records.
-# "compat" is the reference program's result, "default" ours where it differs, "by_section" and
+# "compat" is the legacy extractor's result, "default" ours where it differs, "by_section" and
 # "by_phrase" the standalone readers' results. Omitted fields are "".
 CASES = [
     {"id": "docx-1", "format": "docx",
