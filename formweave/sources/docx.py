@@ -104,13 +104,31 @@ def _message(exc: BaseException) -> str:
     return f"{type(exc).__name__}: {text}" if text else type(exc).__name__
 
 
-def decode_documents(files: DataFrame, decoders: dict[str, Callable[[bytes], Decoded]]) -> DataFrame:
+def spread_for_decoding(files: DataFrame) -> DataFrame:
+    """Spread the files over every core by a hash of ``path`` when the scan yields fewer tasks.
+
+    Decoding is CPU-bound and runs in the tasks that read the files. A large corpus is read in
+    many splits and is decoded where it is read; a small one stored in few row groups would be
+    decoded by one or two tasks, so it is first redistributed (hash partitioning on ``path`` is
+    deterministic, so a retried task gets the same files).
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= cores:
+        return files
+    return files.repartition(cores, "path")
+
+
+def decode_documents(
+    files: DataFrame, decoders: dict[str, Callable[[bytes], Decoded]], spread: bool = True
+) -> DataFrame:
     """Run a caller-supplied ``bytes -> (n_pages, text, tables)`` decoder per format over the corpus.
 
     ``files`` needs ``path``, ``file_name``, ``format`` and ``content``. Decoding runs in Arrow
     batches on the executors; an exception, or a format without a decoder, becomes that row's
     ``error`` (with ``tables`` null) and the job goes on. Output has the ``docs`` columns.
     Filters on ``files`` should be applied before this step: they do not move through it.
+    With ``spread``, a corpus read in fewer tasks than cores is redistributed first
+    (:func:`spread_for_decoding`).
     """
     decoders = dict(decoders)
 
@@ -134,7 +152,10 @@ def decode_documents(files: DataFrame, decoders: dict[str, Callable[[bytes], Dec
             yield pa.RecordBatch.from_pydict(out, schema=_ARROW_SCHEMA)
 
     ensure_importable(files.sparkSession)
-    return files.select("path", "file_name", "format", "content").mapInArrow(decode, DOCS_SCHEMA)
+    inputs = files.select("path", "file_name", "format", "content")
+    if spread:
+        inputs = spread_for_decoding(inputs)
+    return inputs.mapInArrow(decode, DOCS_SCHEMA)
 
 
 def decode_docx(files: DataFrame) -> DataFrame:
