@@ -27,7 +27,7 @@ from formweave.operators.records import dedupe_by_file_name, drop_failed, pivot_
 from formweave.operators.routing import doc_type
 from formweave.schema import FIELDS, NEW, NUMBERED, OLD, PDF_TABLE, PDF_TEXT
 from formweave.sources.docx import decode_docx
-from formweave.sources.pages import first_pages
+from formweave.sources.pages import first_pages, first_pages_from_summary
 from formweave.sources.scan import scan_documents
 
 
@@ -40,11 +40,16 @@ class Rules:
     item_rules: DataFrame
 
 
-def build_docs(files: DataFrame, pages: DataFrame) -> DataFrame:
-    """All scanned documents as ``docs`` rows: decoded DOCX grids and PDF first pages."""
+def build_docs(files: DataFrame, pages: DataFrame | None, summary: DataFrame | None = None) -> DataFrame:
+    """All scanned documents as ``docs`` rows: decoded DOCX grids and PDF first pages.
+
+    PDF first pages come from the decoded ``pages``, or from an already reduced page ``summary``
+    (see :func:`~formweave.sources.pages.page_summary`) when one is given.
+    """
     scanned = scan_documents(files)
     docx = decode_docx(scanned)
-    pdf = first_pages(scanned.select("path", "file_name", "format"), pages)
+    pdfs = scanned.select("path", "file_name", "format")
+    pdf = first_pages(pdfs, pages) if summary is None else first_pages_from_summary(pdfs, summary)
     return docx.unionByName(pdf)
 
 

@@ -39,8 +39,13 @@ def first_pages(files: DataFrame, pages: DataFrame) -> DataFrame:
     ignored, repeated copies of a page count once, and a PDF without page rows gets
     ``n_pages = 0``, text ``""`` and no tables. The file bytes are never read.
     """
+    return first_pages_from_summary(files, page_summary(pages))
+
+
+def first_pages_from_summary(files: DataFrame, summary: DataFrame) -> DataFrame:
+    """:func:`first_pages` from an already reduced :func:`page_summary` (for instance a stored one)."""
     pdfs = files.filter(F.col("format") == "pdf").select("path", "file_name", "format")
-    summary = page_summary(pages)
+    summary = summary.select("path", "first", "error", "n_pages")
     joined = pdfs.join(summary, "path", "left")
     has_first = F.col("first").isNotNull()
     return joined.select(

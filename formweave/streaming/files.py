@@ -1,9 +1,13 @@
 """Extracting records continuously as request files land in the tree.
 
 The files table is read as a stream. Each micro-batch scans, decodes and extracts its own
-files (PDF pages come from the decoded-pages table) and upserts the records into a record
-table keyed by file name, where the greatest path wins, so arrival order does not matter and a
-file delivered twice counts once.
+files and upserts the records into a record table keyed by file name, where the greatest path
+wins, so arrival order does not matter and a file delivered twice counts once.
+
+PDF first pages come from the decoded-pages table. When the stream starts, that table is
+reduced once to one summary row per path (first page, page count, error) and stored split into
+hash buckets of the path; a micro-batch reads only the buckets its PDFs fall in, instead of
+scanning every page again. Pages decoded after the start are picked up at the next start.
 
 The record table is split into hash buckets of the file name. A micro-batch rewrites only the
 buckets it touches, into a fresh folder, and then commits by replacing a small manifest that
@@ -25,6 +29,8 @@ from formweave.plans.extract import Rules, build_docs, extract_all
 from formweave.operators.routing import doc_type
 from formweave.schema import FIELDS
 from formweave.session import new_run_dir
+from formweave.sources.pages import page_summary
+from formweave.sources.scan import scan_documents
 from formweave.sources.sinks import read_output, write_table
 from formweave.sources.tables import Corpus, stream_source
 
@@ -96,12 +102,32 @@ def upsert(records: DataFrame, location: str, buckets: int = DEFAULT_BUCKETS) ->
     write_table(spark.createDataFrame(rows, "bucket int, folder string"), f"{location}/{MANIFEST}")
 
 
-def make_batch_writer(pages: DataFrame, rules: Rules, location: str, buckets: int = DEFAULT_BUCKETS):
+def store_page_summary(pages: DataFrame, location: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Reduce ``pages`` to one summary row per path, store it partitioned by path bucket, read it back."""
+    summary = page_summary(pages).withColumn("bucket", bucket_of(F.col("path"), buckets))
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    folder = f"{location}/page_summary/v={stamp}-{uuid.uuid4().hex[:8]}"
+    summary.write.mode("errorifexists").partitionBy("bucket").parquet(folder)
+    return pages.sparkSession.read.schema(summary.schema).parquet(folder)
+
+
+def summary_for(summary: DataFrame, files: DataFrame, buckets: int) -> DataFrame:
+    """The stored page summary rows of the buckets that the PDFs among ``files`` hash to.
+
+    At most ``buckets`` bucket numbers reach the driver; the filter on the partition column
+    prunes the read to those bucket folders.
+    """
+    pdf_paths = scan_documents(files).filter(F.col("format") == "pdf").select("path")
+    wanted = [r["bucket"] for r in pdf_paths.select(bucket_of(F.col("path"), buckets).alias("bucket")).distinct().collect()]
+    return summary.filter(F.col("bucket").isin(wanted))
+
+
+def make_batch_writer(summary: DataFrame, rules: Rules, location: str, buckets: int = DEFAULT_BUCKETS):
     """The ``foreachBatch`` function: extract the batch's files and upsert them."""
 
     def write_batch(files: DataFrame, batch_id: int) -> None:
-        batch_pages = pages.join(files.select("path"), "path", "left_semi")
-        docs = build_docs(files, batch_pages).withColumn("doc_type", doc_type())
+        summary_rows = summary_for(summary, files, buckets)
+        docs = build_docs(files, None, summary=summary_rows).withColumn("doc_type", doc_type())
         records = dedupe_by_file_name(drop_failed(extract_all(docs, rules)))
         upsert(records, location, buckets)
 
@@ -124,10 +150,11 @@ def start(
     reader = spark.readStream.schema(FILES_SCHEMA).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    summary = store_page_summary(pages, location, buckets)
     writer = (
         reader.parquet(source)
         .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(make_batch_writer(pages, rules, location, buckets))
+        .foreachBatch(make_batch_writer(summary, rules, location, buckets))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
