@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from formweave.operators.records import dedupe_by_file_name, drop_failed
-from formweave.plans.extract import Rules, build_docs, extract_all
-from formweave.operators.routing import doc_type
+from formweave.plans.extract import Rules, extract_all, store_docs
 from formweave.schema import FIELDS
 from formweave.session import new_run_dir
 from formweave.sources.pages import page_summary
@@ -127,7 +126,7 @@ def make_batch_writer(summary: DataFrame, rules: Rules, location: str, buckets:
 
     def write_batch(files: DataFrame, batch_id: int) -> None:
         summary_rows = summary_for(summary, files, buckets)
-        docs = build_docs(files, None, summary=summary_rows).withColumn("doc_type", doc_type())
+        docs = store_docs(files, None, new_run_dir(files.sparkSession, "stream_batch_docs"), summary=summary_rows)
         records = dedupe_by_file_name(drop_failed(extract_all(docs, rules)))
         upsert(records, location, buckets)
 

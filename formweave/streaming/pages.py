@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from formweave.operators.routing import doc_type
-from formweave.plans.extract import Rules, extract_all
+from formweave.plans.extract import Rules, extract_all, store_routed
 from formweave.schema import FIELDS, GRID
 from formweave.session import new_run_dir
 from formweave.sources.scan import scan_documents
@@ -68,7 +67,7 @@ def make_batch_writer(pdfs: DataFrame, rules: Rules, location: str):
     """The ``foreachBatch`` function: extract the updated files and append them under their batch id."""
 
     def write_batch(state: DataFrame, batch_id: int) -> None:
-        docs = docs_from_state(state, pdfs).withColumn("doc_type", doc_type())
+        docs = store_routed(docs_from_state(state, pdfs), new_run_dir(state.sparkSession, "stream_batch_docs"))
         records = extract_all(docs, rules).select(*OUTPUT)
         stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         attempt = f"{stamp}-{uuid.uuid4().hex[:8]}"
