@@ -18,6 +18,9 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.sql.files.maxPartitionBytes": str(64 * 1024 * 1024),
     "spark.sql.parquet.filterPushdown.stringPredicate": "true",
+    # The page stream keeps one state row per file; RocksDB keeps that state on local disk
+    # (checkpointed like any other) instead of in executor memory.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
