@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formweave.functions import WS, strip_whitespace
+from formweave.operators.joins import exact_keyword_hits, fits_broadcast, keyword_condition
 
 # Leading colons and whitespace removed from the value that follows a label.
 _LEAD = r"\A[:" + WS[1:-1] + r"]+"
@@ -42,9 +43,21 @@ def map_item_codes(items: DataFrame, item_rules: DataFrame) -> DataFrame:
     return items.join(codes, "code", "inner").select("path", "line_no", "code", "field", "value")
 
 
-def _tagged(lines: DataFrame, rules: DataFrame, cond, order) -> DataFrame:
-    joined = lines.join(rules, cond, "left")
-    best = F.min_by(F.struct("field", "keyword"), order)
+def _tagged(lines: DataFrame, rules: DataFrame, prefix: bool, order) -> DataFrame:
+    """Every line with the best matching rule as ``tag`` (null when no keyword matches).
+
+    A keyword table within the broadcast bound is left-joined with a broadcast nested loop, which
+    keeps the lines' partitioning. A larger one is matched exactly by an equi-join, and each line
+    also enters once without a rule so that lines matching nothing keep a row; that row's
+    ordering is null, which min_by skips wherever a real match exists.
+    """
+    lines = lines.select("path", "line_no", "line")
+    if fits_broadcast(rules):
+        joined = lines.join(F.broadcast(rules), keyword_condition(["line"], prefix), "left")
+    else:
+        bare = lines.select("*", *[F.lit(None).cast(t).alias(c) for c, t in rules.dtypes])
+        joined = exact_keyword_hits(lines, ["line"], rules, prefix).unionByName(bare)
+    best = F.min_by(F.struct("field", "keyword"), F.when(F.col("keyword").isNotNull(), order))
     return joined.groupBy("path", "line_no", "line").agg(best.alias("tag"))
 
 
@@ -57,7 +70,7 @@ def tag_lines_by_prefix(lines: DataFrame, keyword_rules: DataFrame, compat: bool
     keyword, which made the legacy extractor fail on the whole document.
     """
     kw = keyword_rules.select("field", "field_rank", "keyword", "keyword_rank")
-    tagged = _tagged(lines, kw, F.col("line").startswith(F.col("keyword")), F.struct("field_rank", "keyword_rank"))
+    tagged = _tagged(lines, kw, True, F.struct("field_rank", "keyword_rank"))
     rest = F.substring(F.col("line"), F.length("tag.keyword") + 1, 1 << 30)
     if compat:
         one = F.substring(rest, 1, 1)
@@ -82,7 +95,7 @@ def tag_lines_by_phrase(lines: DataFrame, keyword_rules: DataFrame) -> DataFrame
     ``head`` is the text after the first occurrence of the keyword, stripped, colon kept.
     """
     kw = keyword_rules.filter(F.col("keyword_rank") == 0).select("field", "field_rank", "keyword")
-    tagged = _tagged(lines, kw, F.col("line").contains(F.col("keyword")), F.col("field_rank"))
+    tagged = _tagged(lines, kw, False, F.col("field_rank"))
     start = F.instr(F.col("line"), F.col("tag.keyword")) + F.length("tag.keyword")
     head = strip_whitespace(F.substring(F.col("line"), start, 1 << 30))
     return tagged.select(

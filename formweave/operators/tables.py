@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from formweave.functions import normalize_whitespace
+from formweave.operators.joins import keyword_hits
 from formweave.schema import SECTION_SKIP_KEYWORDS
 
 SLOT = T.ArrayType(T.StructType([T.StructField("rank", T.IntegerType()), T.StructField("value", T.StringType())]))
@@ -45,12 +46,12 @@ def label_value_rows(docs: DataFrame) -> DataFrame:
 def match_labels(pairs: DataFrame, keyword_rules: DataFrame) -> DataFrame:
     """For each row, the ascending distinct ranks of every field whose keyword is in either label.
 
-    The keyword table is small and broadcast; the substring test is a broadcast nested-loop join
-    whose output stays partitioned like ``pairs``. Rows matching nothing are absent.
+    The substring test is :func:`~formweave.operators.joins.keyword_hits`: a broadcast nested-loop
+    join for a keyword table of checked size, an exact equi-join beyond it. Rows matching nothing
+    are absent.
     """
     kw = keyword_rules.select("field_rank", "keyword")
-    hit = F.col("label1").contains(F.col("keyword")) | F.col("label2").contains(F.col("keyword"))
-    matched = pairs.join(kw, hit, "inner")
+    matched = keyword_hits(pairs, ["label1", "label2"], kw)
     return matched.groupBy("path", "table_no", "row_no", "value").agg(
         F.array_sort(F.collect_set("field_rank")).alias("ranks")
     ).select("path", "table_no", "row_no", "value", "ranks")
@@ -101,8 +102,7 @@ def match_labels_by_section(docs: DataFrame, keyword_rules: DataFrame) -> DataFr
     pairs = rows.select(
         "path", "table_no", "row_no", label.alias("label"), normalize_whitespace(F.get("cells", 3)).alias("value")
     ).filter((F.col("value") != "") & (F.col("label") != ""))
-    cond = (F.col("table_no") == F.col("section_no")) & F.col("label").contains(F.col("keyword"))
-    matched = pairs.join(kw, cond, "inner")
+    matched = keyword_hits(pairs, ["label"], kw).filter(F.col("table_no") == F.col("section_no"))
     per_row = matched.groupBy("path", "table_no", "row_no", "value").agg(
         F.min_by("field", "field_rank").alias("field")
     )

@@ -20,7 +20,8 @@ def rules(df: DataFrame, limit: int = MAX_RULE_ROWS) -> DataFrame:
     Rule tables join every row of the corpus, usually on a substring or prefix condition that has
     no shuffle-based plan, so they are sent whole to every executor. The row count is checked
     first; a table above ``limit`` is returned without the hint so the planner can choose a
-    shuffle join for equi-joins instead of copying a large table everywhere.
+    shuffle join for equi-joins instead of copying a large table everywhere, and keyword
+    matching switches to an exact equi-join (:func:`formweave.operators.joins.keyword_hits`).
     """
     n = df.count()
     if n > limit:
