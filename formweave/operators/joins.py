@@ -53,7 +53,9 @@ def exact_keyword_hits(df: DataFrame, texts: list[str], rules: DataFrame, prefix
 
     Each text is expanded into its substrings (or its prefix) of every distinct keyword length,
     and those are joined on equality with the keywords, which Spark shuffles like any other join.
-    A text yields as many candidates as it has characters per keyword length.
+    A text yields as many candidates as it has characters per keyword length. A keyword found in
+    a large share of the texts makes its join key hot; AQE's skew-join handling (on in the
+    recommended settings) splits that partition across tasks.
     """
     # Distinct keyword lengths: at most the length of the longest keyword, so a short list.
     lengths = sorted(r[0] for r in rules.select(F.length("keyword")).distinct().collect() if r[0] is not None)
