@@ -54,3 +54,23 @@ def test_docs_store_prunes_by_layout(spark, stored):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(doc_type" in plan and "pdf_text" in plan
     assert "ReadSchema: struct<path:string,text:string>" in plan
+
+
+def test_large_keyword_tables_plan_no_nested_loop(spark, stored, monkeypatch):
+    from formweave.operators import joins
+
+    docs, rules = stored
+    # A keyword table over the bound carries no broadcast hint, so read the plain table.
+    keywords = Corpus(spark, data_dir()).table("keyword_rules")
+    large = X.Rules(keywords, rules.cell_rules, rules.item_rules)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYWORDS", 0)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = [plan_of(X.text_branch(docs, keywords)[0]), plan_of(X.table_branch(docs, keywords))]
+        plans.append(plan_of(S.standalone_extract(docs, large)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    for plan in plans:
+        assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+        assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
