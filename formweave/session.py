@@ -52,6 +52,20 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/formweave/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def remove_run_dir(spark: SparkSession, folder: str) -> None:
+    """Remove a staging folder that the caller created with :func:`new_run_dir` in the same run.
+
+    Only folders under the shared folder's ``formweave`` area are accepted, so a path that came
+    from an argument, a setting or the data is never removed.
+    """
+    own = f"{shared_dir(spark)}/formweave/"
+    if not folder.startswith(own):
+        raise ValueError(f"{folder} is not a staging folder of this library")
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def ensure_importable(spark: SparkSession) -> None:
     """Let Python workers import this package when it is only on the driver's path (local runs).
 

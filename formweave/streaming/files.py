@@ -10,7 +10,7 @@ hash buckets of the path; a micro-batch reads only the buckets its PDFs fall in,
 scanning every page again. Pages decoded after the start are picked up at the next start.
 
 The record table is split into hash buckets of the file name. A micro-batch rewrites only the
-buckets it touches, into a fresh folder, and then commits by replacing a small manifest that
+buckets it touches, into a fresh folder, and then commits by publishing a new small manifest that
 maps each bucket to its current folder. A batch replayed after a restart repeats an idempotent
 merge, so the table loses and duplicates nothing.
 """
@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from formweave.operators.records import dedupe_by_file_name, drop_failed
 from formweave.plans.extract import Rules, extract_all, store_docs
 from formweave.schema import FIELDS
-from formweave.session import new_run_dir
+from formweave.session import new_run_dir, remove_run_dir
 from formweave.sources.pages import page_summary
 from formweave.sources.scan import scan_documents
 from formweave.sources.sinks import read_output, write_table
@@ -71,19 +71,20 @@ def upsert(records: DataFrame, location: str, buckets: int = DEFAULT_BUCKETS) ->
 
     The incoming records are first written to a staging folder, which runs their extraction
     exactly once and cuts the lineage; the touched buckets are then listed from that table,
-    merged with their current folders and written as new bucket folders, and the manifest is
-    replaced last.
+    merged with their current folders and written as new bucket folders, and a new manifest is
+    published last. The staging folder is removed once the merged buckets are written.
     """
     spark = records.sparkSession
     stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     run = f"v={stamp}-{uuid.uuid4().hex[:8]}"
-    staging = f"{location}/staging/{run}"
+    staging = new_run_dir(spark, "upsert_staging")
     records.select(*OUTPUT).withColumn("bucket", bucket_of(F.col("file_name"), buckets)).write.mode(
         "errorifexists"
     ).parquet(staging)
     fresh = spark.read.parquet(staging)
     touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
     if not touched:
+        remove_run_dir(spark, staging)
         return
     manifest = _manifest(spark, location)
     old_folders = [manifest[b] for b in touched if b in manifest]
@@ -99,6 +100,7 @@ def upsert(records: DataFrame, location: str, buckets: int = DEFAULT_BUCKETS) ->
         manifest[b] = f"{folder}/bucket={b}"
     rows = [(b, f) for b, f in sorted(manifest.items())]
     write_table(spark.createDataFrame(rows, "bucket int, folder string"), f"{location}/{MANIFEST}")
+    remove_run_dir(spark, staging)
 
 
 def store_page_summary(pages: DataFrame, location: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
@@ -125,10 +127,14 @@ def make_batch_writer(summary: DataFrame, rules: Rules, location: str, buckets:
     """The ``foreachBatch`` function: extract the batch's files and upsert them."""
 
     def write_batch(files: DataFrame, batch_id: int) -> None:
+        spark = files.sparkSession
         summary_rows = summary_for(summary, files, buckets)
-        docs = store_docs(files, None, new_run_dir(files.sparkSession, "stream_batch_docs"), summary=summary_rows)
+        staging = new_run_dir(spark, "stream_batch_docs")
+        docs = store_docs(files, None, staging, summary=summary_rows)
         records = dedupe_by_file_name(drop_failed(extract_all(docs, rules)))
         upsert(records, location, buckets)
+        # The batch's staged documents are no longer read once its records are committed.
+        remove_run_dir(spark, staging)
 
     return write_batch
 

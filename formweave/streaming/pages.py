@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from formweave.plans.extract import Rules, extract_all, store_routed
 from formweave.schema import FIELDS, GRID
-from formweave.session import new_run_dir
+from formweave.session import new_run_dir, remove_run_dir
 from formweave.sources.scan import scan_documents
 from formweave.sources.tables import Corpus, stream_source
 
@@ -67,11 +67,14 @@ def make_batch_writer(pdfs: DataFrame, rules: Rules, location: str):
     """The ``foreachBatch`` function: extract the updated files and append them under their batch id."""
 
     def write_batch(state: DataFrame, batch_id: int) -> None:
-        docs = store_routed(docs_from_state(state, pdfs), new_run_dir(state.sparkSession, "stream_batch_docs"))
+        staging = new_run_dir(state.sparkSession, "stream_batch_docs")
+        docs = store_routed(docs_from_state(state, pdfs), staging)
         records = extract_all(docs, rules).select(*OUTPUT)
         stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         attempt = f"{stamp}-{uuid.uuid4().hex[:8]}"
         records.write.mode("errorifexists").parquet(f"{location}/batch_id={batch_id}/attempt={attempt}")
+        # The batch's staged documents are no longer read once its records are written.
+        remove_run_dir(state.sparkSession, staging)
 
     return write_batch
 
