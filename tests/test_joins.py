@@ -20,6 +20,7 @@ def _bag(df):
 
 
 def test_exact_hits_match_python(spark):
+    # Made-up label texts and keywords for the test, with blanks, nulls and repeated letters.
     texts = [("a", "Название мероприятия: Форум", "x"), ("b", "ааа", None), ("c", None, "Организатор"), ("d", "", "")]
     df = spark.createDataFrame(texts, "k string, t1 string, t2 string")
     keywords = ["Название", "мероприятия", "а", "аа", "", "Организатор", "очень длинное ключевое слово"]
