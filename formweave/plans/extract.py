@@ -56,17 +56,17 @@ def build_docs(files: DataFrame, pages: DataFrame | None, summary: DataFrame | N
 def store_docs(files: DataFrame, pages: DataFrame | None, location: str, summary: DataFrame | None = None) -> DataFrame:
     """Build, route (in both modes) and store the documents once; returns the stored table.
 
-    The table is partitioned by the default layout tag, so a branch's filter on ``doc_type``
-    prunes to its own folder. ``compat_doc_type`` holds the tag of compatibility mode.
+    The table is partitioned by the layout tag of both modes (``doc_type``, then
+    ``compat_doc_type``), so a branch's filter on either tag prunes to its own folders.
     Storing runs the decoding exactly once and cuts the lineage back to the raw bytes.
     """
     return store_routed(build_docs(files, pages, summary), location)
 
 
 def store_routed(docs: DataFrame, location: str) -> DataFrame:
-    """Route ``docs`` in both modes and store them partitioned by layout tag; returns the stored table."""
+    """Route ``docs`` in both modes and store them partitioned by both layout tags; returns the stored table."""
     routed = docs.withColumn("doc_type", doc_type(False)).withColumn("compat_doc_type", doc_type(True))
-    routed.write.mode("errorifexists").partitionBy("doc_type").parquet(location)
+    routed.write.mode("errorifexists").partitionBy("doc_type", "compat_doc_type").parquet(location)
     return docs.sparkSession.read.schema(routed.schema).parquet(location)
 
 

@@ -74,3 +74,10 @@ def test_large_keyword_tables_plan_no_nested_loop(spark, stored, monkeypatch):
     for plan in plans:
         assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
         assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+
+
+def test_docs_store_prunes_by_compat_layout(spark, stored):
+    docs, _ = stored
+    df = X.with_mode(docs, compat=True).filter("doc_type = 'pdf_text'").select("path", "text")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(compat_doc_type" in plan and "pdf_text" in plan
