@@ -146,3 +146,17 @@ def test_write_json(spark):
     write_json(df.filter(F.lit(False)), location)
     assert read_json_lines(spark, location) is None
     assert json_lines(df).count() == 1
+
+
+def test_staging_removal_refuses_foreign_paths(spark, tmp_path):
+    from formweave.session import new_run_dir, remove_run_dir
+
+    foreign = tmp_path / "kept"
+    foreign.mkdir()
+    with pytest.raises(ValueError):
+        remove_run_dir(spark, str(foreign))
+    assert foreign.exists()
+    own = new_run_dir(spark, "test_staging")
+    spark.createDataFrame([(1,)], "x int").write.parquet(own)
+    remove_run_dir(spark, own)
+    assert not os.path.exists(own.replace("file:", ""))
