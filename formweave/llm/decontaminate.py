@@ -22,7 +22,7 @@ from formweave.llm.tables import read
 from formweave.llm.words import IN_PLAIN_WORD, Words, mixed, slices
 
 #: Places compared in one sample, and walks with random choices of their own.
-PLACES, WALKS = 2, 8
+PLACES, WALKS = 3, 8
 _FILTER_BITS = 20
 _ONE = 1 << 24
 
@@ -115,6 +115,8 @@ class Items:
                 first = max(start - extra, words.bounds[owner])
                 last = min(start + self.n[item] + extra, words.bounds[owner + 1])
                 own = self.hashes[self.first[item] : self.first[item] + self.n[item]]
+                if np.isin(own, hashes[first:last]).sum() < len(own) - extra:
+                    continue  # each edit changes one word at most
                 edits, begin, end = closest(own, hashes[first:last])
                 if edits <= extra and end > begin:
                     found.add((int(owner), int(item), edits, int(first + begin), int(first + end)))

@@ -33,8 +33,10 @@ KNOWN_FREQUENT = 1_000_000
 #: The most shared shingles that a prefix may ask for, and the candidates from which it asks for more.
 MOST_SHARED, DEAR = 4, (20, 100, 500)
 #: Share of all shingles, by hash, that are counted: those that can come first in a document.
-COUNTED = 0.3
+COUNTED = 0.25
 TILE = 1000
+#: Bits of the map by which tasks tell documents that may be in a family; a wrong yes costs only time.
+MAP_BITS = 1 << 23
 
 
 def _sets(texts: pa.Array) -> list[np.ndarray]:
@@ -87,14 +89,20 @@ def _prefixes(frequent: np.ndarray, rank: np.ndarray):
     return prefixes
 
 
-def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From node, family and text to node, family, size and the set's hashes."""
-    for batch in batches:
-        for at, texts in slices(batch.column(2)):
-            sets = _sets(texts)
-            columns = [batch.column(i).slice(at, len(texts)) for i in (0, 1)]
-            columns += [pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["node", "family", "n", "shingles"])
+def _packed(maybe: np.ndarray):
+    """From bit number, doc_id and text to doc_id and the set's size and hashes, for texts whose bit is set."""
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = batch.column(0).to_numpy()
+            batch = batch.take(pa.array(np.flatnonzero(maybe[bits >> 3] >> (bits & 7) & 1)))
+            for at, texts in slices(batch.column(2)):
+                sets = _sets(texts)
+                columns = [batch.column(1).slice(at, len(texts)), pa.array([len(s) for s in sets], pa.int64())]
+                columns.append(pa.array([s.tobytes() for s in sets], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, ["node", "n", "shingles"])
+
+    return packed
 
 
 def similar(sets: list[np.ndarray]) -> np.ndarray:
@@ -172,11 +180,14 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 def _candidates(sets: DataFrame) -> DataFrame:
     """Links ``a, b`` such that any two similar sets are connected by them."""
     least = F.ceil(F.col("n") * SIMILAR / 100)
-    first = sets.select("node", "n", least.alias("least"), F.posexplode("prefix").alias("place", "shingle"))
-    level = F.greatest(F.col("place") - (F.col("n") - F.col("least")) + 1, F.lit(1))
-    first = first.select("node", "n", "least", "shingle", level.cast("int").alias("level"))
+    first = sets.select("node", "n", F.posexplode("prefix").alias("place", "shingle"))
+    level = F.greatest(F.col("place") - (F.col("n") - least) + 1, F.lit(1))
+    # Most shingles have one holder and end here, so their rows are kept narrow: size and level share a number.
+    first = first.select("shingle", "node", (F.col("n") * 8 + level).alias("size_level"))
     holders = first.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("hub")).filter("holders > 1")
-    shared = stored(first.join(holders, "shingle"), "shared_shingles")
+    shared = first.join(holders, "shingle").withColumn("n", F.floor(F.col("size_level") / 8))
+    shared = shared.withColumn("level", (F.col("size_level") % 8).cast("int")).withColumn("least", least)
+    shared = stored(shared.drop("size_level"), "shared_shingles")
     # All holders of a frequent shingle are candidates of each other: a star connects them.
     stars = shared.filter(F.col("holders") > FREQUENT).select(F.col("node").alias("a"), F.col("hub").alias("b"))
     few = shared.filter(F.col("holders") <= FREQUENT).drop("hub")
@@ -202,14 +213,24 @@ def _candidates(sets: DataFrame) -> DataFrame:
 
 def _links(docs: DataFrame, families: DataFrame) -> DataFrame:
     """Compare the sets of each family exactly; returns links ``a, b`` that connect what is similar."""
-    members = docs.join(families, docs["doc_id"] == families["node"]).select("node", F.col("component").alias("family"), "text")
-    members = stored(members.mapInArrow(_packed, "node long, family long, n long, shingles binary"), "families")
+    bit = lambda node: F.pmod(F.xxhash64(node), F.lit(MAP_BITS)).cast("long")
+    maybe = np.zeros(MAP_BITS // 8, np.uint8)
+    number = bit("node") + 1  # Spark's bitmaps count from 1
+    parts = families.groupBy(F.bitmap_bucket_number(number).alias("part"))
+    for part, bits in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position(number))).collect():
+        maybe[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
+    packed = docs.select(bit("doc_id").alias("bit"), "doc_id", "text").filter("doc_id is not null")
+    packed = packed.mapInArrow(_packed(maybe), "node long, n long, shingles binary")
+    members = stored(
+        packed.join(families, "node").select("node", F.col("component").alias("family"), "n", "shingles"), "families"
+    )
     # Large families are dealt into blocks by size; a tile holds two blocks whose sizes can be similar.
     sizes = members.groupBy("family", "n").agg(F.count("*").alias("same"))
     before = Window.partitionBy("family").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select("family", "n", "same", F.coalesce(F.sum("same").over(before), F.lit(0)).alias("before"))
     place = F.col("before") + F.pmod(F.xxhash64("node"), F.col("same"))
-    placed = members.join(sizes, ["family", "n"]).withColumn("block", F.floor(place / (TILE // 2)))
+    placed = members.select("family", "n", "node").join(sizes, ["family", "n"])
+    placed = placed.select("family", "n", "node", F.floor(place / (TILE // 2)).alias("block"))
     blocks = placed.groupBy("family", "block").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     other = blocks.toDF("family", "block_b", "low_b", "high_b")
     tiles = blocks.join(other, "family").filter(
@@ -220,9 +241,10 @@ def _links(docs: DataFrame, families: DataFrame) -> DataFrame:
     tiles = tiles.withColumn("alone", alone).filter("block != block_b or alone")
     tile = F.struct("family", "block", "block_b").alias("tile")
     sides = tiles.select("family", "block", tile).union(tiles.filter("block != block_b").select("family", "block_b", tile))
+    dealt = placed.distinct().join(sides, ["family", "block"]).select("node", "n", "tile")
     return (
-        placed.select("family", "block", "node", "shingles")
-        .join(sides, ["family", "block"])
+        members.select("node", "n", "shingles")
+        .join(dealt, ["node", "n"])
         .groupBy("tile")
         .applyInPandas(_classes, "a long, b long")
         .filter("a != b")
