@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from formweave.schema import EXTRA_PREFIX, NO_EXTRA, PHONE_PREFIX, PHONE_SUFFIX
 
-# The 29 characters Python treats as whitespace, as a Java regex character class.
+# The 29 characters Python treats as whitespace, as a Java regex character class. Patterns repeat it
+# possessively and never start inside a run, so a long run of blanks is passed over only once.
 WS = r"[\t-\r\x1c-\x20\x85\p{Z}]"
 
 
@@ -22,12 +23,12 @@ def _col(c: Column | str) -> Column:
 
 def normalize_whitespace(c: Column | str) -> Column:
     """Collapse every whitespace run to one space and trim the ends; null becomes ""."""
-    return F.trim(F.regexp_replace(F.coalesce(_col(c), F.lit("")), WS + "+", " "))
+    return F.trim(F.regexp_replace(F.coalesce(_col(c), F.lit("")), WS + "++", " "))
 
 
 def strip_whitespace(c: Column | str) -> Column:
     """Remove whitespace at both ends only; inner spaces and newlines stay, null stays null."""
-    return F.regexp_replace(_col(c), r"\A" + WS + "+|" + WS + r"+\z", "")
+    return F.regexp_replace(_col(c), r"\A" + WS + "++|(?<!" + WS + ")" + WS + r"++\z", "")
 
 
 def phone_digits(c: Column | str) -> Column:

@@ -24,9 +24,9 @@ from formweave.schema import (
 )
 
 # A line opening item 9.3 of the numbered form: optional pipe, "9.3", and no further digit.
-NUMBERED_LINE = r"\A" + WS + r"*\|?" + WS + r"*9\.3(?!\p{Nd})"
+NUMBERED_LINE = r"\A" + WS + r"*+(?:\|" + WS + r"*+)?+9\.3(?!\p{Nd})"
 # The legacy extractor's looser test: any stripped line starting with "9.3" (so "9.30" counts).
-NUMBERED_LINE_COMPAT = r"\A" + WS + r"*9\.3"
+NUMBERED_LINE_COMPAT = r"\A" + WS + r"*+9\.3"
 
 
 def docx_type(tables: Column | str = "tables") -> Column:

@@ -19,18 +19,17 @@ def merge_store(store: DataFrame, fresh: DataFrame) -> DataFrame:
     """The store after merging ``fresh`` records: a fresh record replaces the stored row entirely.
 
     Rows only in the store are kept unchanged (nulls included) with ``source = "store"``; rows
-    from ``fresh`` get ``source = "run"``. File names match exactly.
+    from ``fresh`` get ``source = "run"`` and the present time as ``updated_at``. File names match exactly.
     """
-    left = store.select(*STORE_COLUMNS, F.lit("store").alias("source"))
-    right = fresh.select(*STORE_COLUMNS, F.lit("run").alias("source"))
+    left = store.select(*STORE_COLUMNS, "updated_at", F.lit("store").alias("source"))
+    right = fresh.select(*STORE_COLUMNS, F.current_timestamp().alias("updated_at"), F.lit("run").alias("source"))
     return merge_results(left, right, key="file_name")
 
 
 def upsert_record_store(fresh: DataFrame, location: str) -> DataFrame:
     """Merge ``fresh`` records into the record table stored at ``location`` and replace it there.
 
-    The merged table is written as a new version and the location's pointer is switched to it,
-    so readers never see a partial table. Running it twice with the same records gives the same
+    The merged table is written in full before it takes the place of the old one. Running it twice with the same records gives the same
     table, because a record from the run replaces the stored row whatever it held.
     """
     spark = fresh.sparkSession

@@ -27,9 +27,6 @@ REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 OFFICE_DOCUMENT = "http://schemas.openxmlformats.org/officeDocument/2006/relationships/officeDocument"
 DEFAULT_MAIN_PART = "word/document.xml"
 
-# Largest uncompressed main part that is parsed; bigger parts are reported as errors, not read.
-MAX_MAIN_PART_BYTES = 64 * 1024 * 1024
-
 Grid = list[list[list[str]]]
 Decoded = tuple[int | None, str | None, Grid | None]
 
@@ -62,25 +59,38 @@ def _paragraph_text(paragraph: ET.Element) -> str:
     return "".join(parts)
 
 
-def docx_tables(content: bytes, max_part_bytes: int = MAX_MAIN_PART_BYTES) -> Grid:
-    """The top-level tables of a DOCX package as rows of cell texts; raises on an unreadable package."""
-    with zipfile.ZipFile(io.BytesIO(content)) as package:
-        name = _main_part(package)
-        if package.getinfo(name).file_size > max_part_bytes:
-            raise ValueError(f"main document part is larger than {max_part_bytes} bytes")
-        root = ET.fromstring(package.read(name))
-    body = root.find(W + "body")
-    if body is None:
-        raise ValueError("main document part has no body")
+def docx_tables(content: bytes) -> Grid:
+    """The top-level tables of a DOCX package as rows of cell texts; raises on an unreadable package.
+
+    The main part is parsed as a stream, and each block of the body is released once it is read, so
+    memory follows the largest table and not the whole document.
+    """
     grid: Grid = []
-    for table in body.findall(W + "tbl"):
-        rows = []
-        for row in table.findall(W + "tr"):
-            rows.append(["\n".join(_paragraph_text(p) for p in cell.findall(W + "p")) for cell in row.findall(W + "tc")])
-        grid.append(rows)
+    open_elements: list[ET.Element] = []
+    has_body = False
+    with zipfile.ZipFile(io.BytesIO(content)) as package, package.open(_main_part(package)) as part:
+        for event, element in ET.iterparse(part, events=("start", "end")):
+            if event == "start":
+                open_elements.append(element)
+                has_body = has_body or len(open_elements) == 2 and element.tag == W + "body"
+                continue
+            open_elements.pop()
+            if len(open_elements) == 2 and open_elements[1].tag == W + "body":
+                if element.tag == W + "tbl":
+                    grid.append(_table_rows(element))
+                open_elements[1].remove(element)
+    if not has_body:
+        raise ValueError("main document part has no body")
     return grid
 
 
+def _table_rows(table: ET.Element) -> list[list[str]]:
+    return [
+        ["\n".join(_paragraph_text(p) for p in cell.findall(W + "p")) for cell in row.findall(W + "tc")]
+        for row in table.findall(W + "tr")
+    ]
+
+
 def docx_decoder(content: bytes) -> Decoded:
     """Decoder for :func:`decode_documents`: DOCX files have tables only, no page count or text."""
     return None, None, docx_tables(content)

@@ -1,10 +1,8 @@
 """Writing record tables, reports and JSON-lines exports.
 
-Each write goes to a fresh version folder under the output location, and a small marker file
-(``_CURRENT.<version>``) is then created to name it. Markers are only ever added, never replaced
-or removed; readers follow the greatest one, so they see either the old or the new output, never
-a half-written one, and nothing a caller stored at the location is deleted. An empty marker
-means "no output", which is how the main empty-output policy leaves nothing behind.
+A write is staged in full in a hidden folder at the output location and then takes the place of the
+earlier output, so any Spark reader given the location finds exactly one table. The earlier files are
+moved to a hidden folder beside it and never deleted; retention is up to the owner of the location.
 """
 
 from __future__ import annotations
@@ -18,7 +16,7 @@ from pyspark.sql import functions as F
 
 from formweave.schema import FIELD_LABELS, FIELDS
 
-POINTER = "_CURRENT"
+STAGED, REPLACED = "_staged", "_replaced"
 # CSV marker for null, so that null and "" stay distinct through a round trip.
 CSV_NULL = "\\N"
 
@@ -33,62 +31,70 @@ def _hadoop(spark: SparkSession, location: str):
     return jvm, fs, path
 
 
-def _write_pointer(spark: SparkSession, location: str, version: str) -> None:
-    """Add the marker that makes ``version`` current; an empty ``version`` means no output."""
-    jvm, fs, base = _hadoop(spark, location)
-    fs.mkdirs(base)
-    tmp = jvm.org.apache.hadoop.fs.Path(base, f".{POINTER}.{uuid.uuid4().hex}")
-    out = fs.create(tmp, False)
-    out.write(bytearray(version.encode("utf-8")))
-    out.close()
-    marker = jvm.org.apache.hadoop.fs.Path(base, f"{POINTER}.{_new_version()}")
-    if not fs.rename(tmp, marker):
-        raise IOError(f"could not publish {marker}")
+def _data_files(spark: SparkSession, folder: str) -> list:
+    """The files in ``folder`` that Spark readers see."""
+    _, fs, path = _hadoop(spark, folder)
+    if not fs.exists(path):
+        return []
+    files = [status.getPath() for status in fs.listStatus(path) if status.isFile()]
+    return [f for f in files if f.getName()[0] not in "_."]
 
 
-def current_version(spark: SparkSession, location: str) -> str | None:
-    """The folder holding the current output at ``location``, or None when there is none."""
-    jvm, fs, base = _hadoop(spark, location)
-    if not fs.exists(base):
-        return None
-    names = [st.getPath().getName() for st in fs.listStatus(base)]
-    markers = sorted(n for n in names if n.startswith(POINTER + "."))
-    if not markers:
-        return None
-    stream = fs.open(jvm.org.apache.hadoop.fs.Path(base, markers[-1]))
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    line = reader.readLine()
-    reader.close()
-    if not line:
-        return None
-    return f"{location.rstrip('/')}/{line}"
+def _move(spark: SparkSession, files: list, folder: str) -> None:
+    jvm, fs, path = _hadoop(spark, folder)
+    fs.mkdirs(path)
+    for file in files:
+        if not fs.rename(file, jvm.org.apache.hadoop.fs.Path(path, file.getName())):
+            raise IOError(f"could not move {file} to {folder}")
 
 
 def _new_version() -> str:
     stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"v={stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def _replace(spark: SparkSession, location: str, version: str, empty: bool) -> str | None:
+    """Let the staged ``version``, or nothing, take the place of the output at ``location``."""
+    _move(spark, _data_files(spark, location), f"{location}/{REPLACED}/{version}")
+    if empty:
+        return None
+    _move(spark, _data_files(spark, f"{location}/{STAGED}/{version}"), location)
+    return location
+
+
+def _marked(df: DataFrame) -> DataFrame:
+    """Double a leading backslash of text columns, so that no text looks like the CSV marker for null."""
+    texts = [name for name, kind in df.dtypes if kind == "string"]
+    return df.withColumns({n: F.when(F.col(n).startswith("\\"), F.concat(F.lit("\\"), n)).otherwise(F.col(n)) for n in texts})
+
+
+def _unmarked(df: DataFrame) -> DataFrame:
+    texts = [name for name, kind in df.dtypes if kind == "string"]
+    return df.withColumns({n: F.when(F.col(n).startswith("\\\\"), F.substr(n, F.lit(2))).otherwise(F.col(n)) for n in texts})
 
 
 def write_table(df: DataFrame, location: str, format: str = "parquet", on_empty: str = "main") -> str | None:
-    """Replace the table stored at ``location`` with ``df``; returns the new version folder.
+    """Replace the table stored at ``location`` with ``df``; returns the location.
 
     Parquet is lossless for every column type used here (``""`` and null stay distinct and
     leading spaces survive). CSV is offered for hand-off; every value is quoted, so surrounding
-    spaces and newlines survive, and null is written as ``\\N`` so it stays distinct from ``""``. With no rows, ``on_empty="main"`` leaves no table and
+    spaces and newlines survive. Null is written as ``\\N`` and a leading backslash is doubled, which
+    :func:`read_output` reverses. With no rows, ``on_empty="main"`` leaves no table and
     ``on_empty="standalone"`` leaves a schema-only table.
     """
     if on_empty not in EMPTY_POLICIES:
         raise ValueError(f"on_empty must be one of {EMPTY_POLICIES}")
-    spark = df.sparkSession
+    spark, location = df.sparkSession, location.rstrip("/")
     version = _new_version()
-    target = f"{location.rstrip('/')}/{version}"
-    writer = df.write.mode("errorifexists")
+    target = f"{location}/{STAGED}/{version}"
+    writer = (_marked(df) if format == "csv" else df).write.mode("errorifexists")
     if format == "parquet":
         writer.parquet(target)
     elif format == "csv":
         (
             writer.option("header", "true")
             .option("quoteAll", "true")
+            .option("escape", '"')
             .option("nullValue", CSV_NULL)
             .option("emptyValue", '""')
             .option("ignoreLeadingWhiteSpace", "false")
@@ -99,45 +105,33 @@ def write_table(df: DataFrame, location: str, format: str = "parquet", on_empty:
         writer.json(target)
     else:
         raise ValueError(f"unsupported format {format}")
-    if on_empty == "main" and _is_empty(spark, target, format):
-        _write_pointer(spark, location, "")
-        return None
-    _write_pointer(spark, location, version)
-    return target
-
-
-def _is_empty(spark: SparkSession, folder: str, format: str) -> bool:
-    """Whether a folder just written holds no rows (Parquet answers from file footers)."""
-    if format == "parquet":
-        return spark.read.parquet(folder).isEmpty()
-    return spark.read.text(folder).isEmpty()
+    empty = on_empty == "main" and _read(spark, target, format).isEmpty()
+    return _replace(spark, location, version, empty)
 
 
 def read_output(spark: SparkSession, location: str, format: str = "parquet", schema=None) -> DataFrame | None:
     """Read the current table at ``location``; None when the location holds no output."""
-    current = current_version(spark, location)
-    if current is None:
+    if not _data_files(spark, location):
         return None
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    if format == "parquet":
-        return reader.parquet(current)
+    table = _read(spark, location, format, schema)
+    return _unmarked(table) if format == "csv" else table
+
+
+def _read(spark: SparkSession, folder: str, format: str, schema=None) -> DataFrame:
+    reader = spark.read if schema is None else spark.read.schema(schema)
     if format == "csv":
-        return (
+        reader = (
             reader.option("header", "true")
             .option("nullValue", CSV_NULL)
             .option("emptyValue", "")
+            .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
             .option("multiLine", "true")
-            .csv(current)
         )
-    if format == "json":
-        return reader.json(current)
-    if format == "text":
-        return reader.text(current)
-    raise ValueError(f"unsupported format {format}")
+    elif format not in ("parquet", "json", "text"):
+        raise ValueError(f"unsupported format {format}")
+    return reader.format(format).load(folder)
 
 
 def json_lines(records: DataFrame) -> DataFrame:
@@ -150,15 +144,11 @@ def json_lines(records: DataFrame) -> DataFrame:
 def write_json(records: DataFrame, location: str) -> str | None:
     """Write the records as UTF-8 JSON lines, replacing earlier output; nothing is written for no records."""
     lines = json_lines(records)
-    spark = records.sparkSession
+    spark, location = records.sparkSession, location.rstrip("/")
     version = _new_version()
-    target = f"{location.rstrip('/')}/{version}"
+    target = f"{location}/{STAGED}/{version}"
     lines.select("line").write.mode("errorifexists").option("compression", "none").text(target)
-    if _is_empty(spark, target, "text"):
-        _write_pointer(spark, location, "")
-        return None
-    _write_pointer(spark, location, version)
-    return target
+    return _replace(spark, location, version, _read(spark, target, "text").isEmpty())
 
 
 def read_json_lines(spark: SparkSession, location: str) -> DataFrame | None:

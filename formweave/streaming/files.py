@@ -43,7 +43,7 @@ FILES_SCHEMA = T.StructType(
 )
 
 OUTPUT = ["file_name", "path", *FIELDS]
-MANIFEST = "_manifest"
+MANIFEST = "manifest"
 DEFAULT_BUCKETS = 64
 
 

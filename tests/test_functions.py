@@ -80,3 +80,19 @@ def test_against_python(spark, values):
         assert r["nn"] == r["n"]
         tokens = v.split()
         assert r["p"] == ("".join(c for c in tokens[-2] if c.isdecimal()) if len(tokens) >= 2 else None)
+
+
+def test_long_runs_of_blanks_take_linear_time(spark):
+    import time
+
+    from pyspark.sql import functions as F
+
+    from formweave.functions import strip_whitespace
+    from formweave.operators.routing import is_numbered
+
+    df = spark.range(1).select(F.concat(F.lit("x"), F.repeat(F.lit(" "), 400_000), F.lit("y")).alias("text"))
+    began = time.perf_counter()
+    for text in ("text", F.substr("text", F.lit(2))):
+        row = df.select(strip_whitespace(text).alias("s"), is_numbered(text), is_numbered(text, compat=True)).first()
+        assert row["s"][-1] == "y" and not row[1] and not row[2]
+    assert time.perf_counter() - began < 20

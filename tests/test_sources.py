@@ -108,13 +108,30 @@ def test_scan_folder(spark, tmp_path):
 
 @pytest.mark.parametrize("fmt", ["parquet", "csv"])
 def test_write_table_is_lossless_and_replaces(spark, fmt):
-    rows = [("a", " lead", "x\ny", ""), ("b", None, "trail ", None)]
+    rows = [("a", " lead", "x\ny", ""), ("b", None, "trail ", None), ("c", "\\N", "\\\\", 'say "hi"')]
     df = spark.createDataFrame(rows, "k string, a string, b string, c string")
     location = new_run_dir(spark, "test_table")
     write_table(df.limit(1), location, fmt)
     write_table(df, location, fmt)
     back = read_output(spark, location, fmt)
     assert sorted(tuple(r) for r in back.select("k", "a", "b", "c").collect()) == sorted(rows)
+    plain = spark.read.option("header", "true").option("multiLine", "true").format(fmt).load(location)
+    assert plain.count() == len(rows) and plain.columns == df.columns
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv", "json"])
+def test_no_rows_leave_nothing(spark, fmt):
+    location = new_run_dir(spark, "test_nothing")
+    df = spark.createDataFrame([("a",)], "k string")
+    write_table(df, location, fmt)
+    assert write_table(df.filter("false"), location, fmt) is None
+    assert read_output(spark, location, fmt) is None
+
+
+def test_main_part_above_64_megabytes_is_read():
+    from formweave.sources.docx import docx_tables
+
+    assert docx_tables(docx_bytes([[["a" * 70_000_000, "b"]]]))[0][0][1] == "b"
 
 
 def test_empty_policies(spark):
