@@ -67,7 +67,7 @@ class Items:
         edited = np.concatenate([*edited, np.zeros(0, np.uint64)])
         for self.samples in (1, 2, 4, 8, 16, 32):
             found = self.sample(edited, np.array(first, int), every) == self.sample(self.hashes, self.first, every)
-            if found.any(axis=0).mean() >= recall:
+            if found.any(axis=0).sum() >= recall * len(every):
                 break
         return self.samples
 

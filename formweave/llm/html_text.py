@@ -81,7 +81,7 @@ def skeleton(node: Node, in_article: bool = False) -> Slot:
         if len(group) == 1:
             children.append(skeleton(group[0], in_article))
         else:
-            children.append(Slot(group[0].symbol, group[0].tag, " ".join(text_of(n, in_article) for n in group), []))
+            children.append(Slot(group[0].symbol, group[0].tag, " ".join(filter(None, (text_of(n, in_article) for n in group))), []))
     return Slot(node.symbol, node.tag, text_of(node, in_article), children)
 
 
