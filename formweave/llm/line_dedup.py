@@ -1,9 +1,11 @@
 """Removing passages of several lines that repeat anywhere in a corpus.
 
-Documents are cut into chunks of lines where a rolling hash over the hashes of the last lines says
-so, hence a passage is cut alike whatever stands before it. Only chunk digests are shuffled to find
-the repeated ones. Each repeated chunk is then compared byte by byte with its first occurrence,
-which stays, and the comparison goes on into the neighbouring lines as long as they agree.
+A rolling hash over the hashes of a document's lines chooses boundaries: places where it is lower than
+at a place beside it. Whatever stands around a passage, at least one of any two neighbouring places
+in it is a boundary. The lines that the rolling hash sees there form a chunk, and so does any long
+line. Only chunk digests are shuffled to find the repeated ones. Each repeated chunk is then
+compared byte by byte with its first occurrence, which stays, and the comparison goes on into the
+neighbouring lines as long as they agree.
 """
 
 from __future__ import annotations
@@ -15,55 +17,42 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formweave.llm.tables import read
+from formweave.llm.tables import read, stored
 from formweave.llm.words import Words, mixed, slices, span_hashes
 
-#: A line of so many words is a passage by itself.
-LONG_LINE = 50
-#: Lines that the rolling hash sees, and the mean number of lines in a chunk.
-ROLLING, MEAN_LINES = 2, 3
+#: A passage of so many words may be removed even if it is a single line.
+LONG = 50
 CHUNKS = "key struct<doc_id: long, text_hash: long>, first int, last int, high long, low long"
 
 
 def line_chunks(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Text number, first and last line, and two digests of each chunk worth removing when it repeats."""
+    """Text number, first and last line, and two digests of each chunk; empty lines are passed over."""
     words = Words(texts)
-    data, n = words.data, len(words.data)
+    data = words.data
     breaks = np.flatnonzero(data == 10)
-    texts_at = words.offsets[:-1]
-    starts = np.sort(np.concatenate([texts_at, breaks + 1]))
+    starts = np.sort(np.concatenate([words.offsets[:-1], breaks + 1]))
     # A line break at the end of a text opens one more line, which lies before the next text's first.
-    owner = np.sort(np.concatenate([np.arange(len(texts_at)), np.searchsorted(words.offsets, breaks, "right") - 1]))
+    owner = np.sort(np.concatenate([np.arange(len(texts)), np.searchsorted(words.offsets, breaks, "right") - 1]))
     ends = np.sort(np.concatenate([words.offsets[1:], breaks]))
     number = np.arange(len(starts)) - np.searchsorted(owner, owner)
-    hashes = np.zeros((2, len(starts)), np.uint64)
     filled = ends > starts
-    for i in range(2):
-        hashes[i, filled] = span_hashes(data, starts[filled], ends[filled], seed=i + 1)
+    starts, ends, owner, number = starts[filled], ends[filled], owner[filled], number[filled]
+    hashes = np.array([span_hashes(data, starts, ends, seed) for seed in (1, 2)])
     n_words = np.searchsorted(words.starts, ends) - np.searchsorted(words.starts, starts)
-    rolling = hashes[0].copy()
-    for back in range(1, ROLLING):
-        same = owner[back:] == owner[:-back]
-        rolling[back:] += np.where(same, mixed(hashes[0, :-back] + np.uint64(back)), 0)
-    last = mixed(rolling) % np.uint64(MEAN_LINES) == 0
-    long = n_words >= LONG_LINE
-    last |= long
-    last[:-1] |= long[1:] | (owner[1:] != owner[:-1])
-    last[-1:] = True
-    end = np.flatnonzero(last)
-    begin = np.concatenate([[0], end[:-1] + 1])[: len(end)]
-    sums = [np.add.reduceat(mixed(h + number_in(begin, len(starts))), begin) if len(begin) else h for h in hashes]
-    total = np.add.reduceat(n_words, begin) if len(begin) else n_words
-    lines = np.add.reduceat(filled.astype(int), begin) if len(begin) else n_words
-    wanted = (lines > 1) | (total >= LONG_LINE)
-    begin, end = begin[wanted], end[wanted]
-    return owner[begin], number[begin], number[end], sums[0][wanted], sums[1][wanted]
-
-
-def number_in(begin: np.ndarray, n: int) -> np.ndarray:
-    """The place of each of ``n`` lines in its chunk, so that a chunk's digest depends on their order."""
-    sizes = np.diff(np.concatenate([begin, [n]]))
-    return (np.arange(n) - np.repeat(begin, sizes)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+
+    gap = np.diff(number).astype(np.uint64)
+    rolling = mixed(hashes[:, 1:] + mixed(hashes[:, :-1] + gap))
+    here = rolling[0]
+    beside = np.full(len(here) + 2, np.iinfo(np.uint64).max)
+    inside = owner[1:] == owner[:-1]
+    beside[1:-1][inside] = here[inside]
+    long = n_words >= LONG
+    boundary = (here <= beside[:-2]) | (here <= beside[2:]) | (n_words[1:] + n_words[:-1] >= LONG)
+    pair = np.flatnonzero(inside & boundary & ~long[1:] & ~long[:-1])
+    alone = np.flatnonzero(long)
+    first, last = np.concatenate([pair, alone]), np.concatenate([pair + 1, alone])
+    digests = np.concatenate([rolling[:, pair], hashes[:, alone]], axis=1)
+    return owner[first], number[first], number[last], digests[0], digests[1]
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,20 +66,23 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _without(text: str, cuts: list[dict]) -> tuple[str, int]:
-    """``text`` without the lines that agree with the kept copies, and the number of lines removed."""
+    """``text`` without the lines that agree with the kept copies, and the number of lines removed.
+
+    A cut has the lines of a kept copy, the line of ``text`` that the first of them faces, and the
+    chunks that both have by their digests. What agrees around such a chunk goes.
+    """
     lines = text.split("\n")
     gone = np.zeros(len(lines), bool)
     for cut in cuts:
-        first, last = cut["first"], cut["last"] + 1
-        kept, begin = cut["lines"], cut["at"]
-        end = begin + last - first
-        if lines[first:last] != kept[begin:end]:
-            continue  # two texts with one digest
-        while first > 0 and begin > 0 and lines[first - 1] == kept[begin - 1]:
-            first, begin = first - 1, begin - 1
-        while last < len(lines) and end < len(kept) and lines[last] == kept[end]:
-            last, end = last + 1, end + 1
-        gone[first:last] = True
+        begin = max(cut["faces"], 0)
+        pairs = zip(lines[begin:], cut["lines"][begin - cut["faces"] :])
+        agree = np.array([False, *[own == kept for own, kept in pairs], False])
+        differ = np.flatnonzero(~agree) + begin - 1
+        first = np.array([c["first"] for c in cut["chunks"]])
+        after = np.searchsorted(differ, first)
+        whole = differ[after] > np.array([c["last"] for c in cut["chunks"]])  # else two texts with one digest
+        for i in np.unique(after[whole]):
+            gone[differ[i - 1] + 1 : differ[i]] = True
     return "\n".join(line for line, out in zip(lines, gone) if not out), int(gone.sum())
 
 
@@ -108,7 +100,9 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeated_lines(
     docs: DataFrame, context: int = 20, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Remove repeated passages of two or more lines, or of one line of at least 50 words.
+    """Remove repeated passages of three or more lines that are not empty, or of at least 50 words in fewer.
+
+    Some repeated pairs of shorter lines go as well.
 
     The occurrence with the smallest identifier, and in it the first, stays. Returns one row per
     input row: ``doc_id, text, lines_removed``. Neighbouring lines are compared up to ``context``
@@ -117,21 +111,24 @@ def remove_repeated_lines(
     """
     text = F.coalesce(text_col, F.lit(""))
     keyed = docs.select(F.struct(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash")).alias("key"), F.col(text_col).alias("text"))
-    chunks = keyed.mapInArrow(_cut, CHUNKS)
+    chunks = stored(keyed.mapInArrow(_cut, CHUNKS), "line_chunks")
     place = F.struct("key", "first", "last")
     kept = chunks.groupBy("high", "low").agg(F.min(place).alias("kept"), F.max(place).alias("other"))
     kept = kept.filter("kept != other").select("high", "low", "kept")
     repeats = chunks.join(kept, ["high", "low"]).filter(place != F.col("kept"))
-    # The lines of the kept copies, with their neighbours.
-    begin = F.greatest(F.col("kept.first") - context, F.lit(0))
-    lines = F.slice(F.split("text", "\n"), begin + 1, F.col("kept.last") - begin + 1 + context)
-    originals = keyed.dropDuplicates(["key"]).join(kept, F.col("key") == F.col("kept.key"))
-    originals = originals.select("high", "low", lines.alias("lines"), (F.col("kept.first") - begin).alias("at"))
-    cuts = (
-        repeats.join(originals, ["high", "low"])
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("first", "last", "lines", "at")).alias("cuts"))
+    # Chunks at the same distance from their kept copies in one document form one cut.
+    shift = (F.col("first") - F.col("kept.first")).alias("shift")
+    cuts = repeats.groupBy("key", F.col("kept.key").alias("source"), shift).agg(
+        F.collect_list(F.struct("first", "last")).alias("chunks"),
+        F.greatest(F.min("kept.first") - context, F.lit(0)).alias("begin"),
+        (F.max("kept.last") + context).alias("end"),
     )
+    # Each passage is taken once from its document, however many others repeat it.
+    passage = ["source", "begin", "end"]
+    lines = F.slice(F.split("text", "\n"), F.col("begin") + 1, F.col("end") - F.col("begin") + 1).alias("lines")
+    originals = keyed.join(cuts.select(*passage).distinct(), F.col("key") == F.col("source")).select(*passage, lines)
+    cut = F.struct("chunks", "lines", (F.col("begin") + F.col("shift")).alias("faces"))
+    cuts = cuts.join(originals.dropDuplicates(passage), passage).groupBy("key").agg(F.collect_list(cut).alias("cuts"))
     return (
         keyed.join(cuts, "key", "left")
         .select("key.doc_id", "text", "cuts")

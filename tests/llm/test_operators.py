@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,6 +155,18 @@ def test_repeated_passages_stay_once(spark, docs):
     assert remove_repeated_lines(docs).count() == len(TEXTS)
 
 
+def test_every_short_passage_is_found_wherever_it_stands():
+    from formweave.llm.line_dedup import line_chunks
+
+    for lines, words in ((3, 6), (4, 13), (2, 25), (1, 50)):
+        for _ in range(100):
+            passage = "\n".join(prose(words) for _ in range(lines))
+            texts = [passage, f"{prose(7)}\n\n{passage}\n{prose(9)}", f"{prose(60)}\n{passage}\n\n{prose(3)}"]
+            owner, _, _, high, low = line_chunks(pa.array([*texts, None, "", "\n\n"]))
+            chunks = [{(h, l) for o, h, l in zip(owner, high, low) if o == i} for i in range(3)]
+            assert chunks[0] & chunks[1] & chunks[2]
+
+
 def test_main_text_of_pages(spark):
     from formweave.llm.html_text import main_texts
 
