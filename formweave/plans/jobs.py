@@ -110,7 +110,10 @@ def first_pages_job(spark: SparkSession, folder: str) -> DataFrame:
 def limit_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     """A trial slice: the first 100 DOCX documents by path with at most 3 tables each."""
     c = Corpus(spark, folder)
-    docx = load_docx_tables(_scanned(c), new_run_dir(spark, "docx_tables"))
+    files = _scanned(c)
+    # Paths alone decide, so only the chosen files are decoded.
+    chosen = limit_documents(files.select("path", "format"), 100, "docx").select("path")
+    docx = load_docx_tables(files.join(F.broadcast(chosen), "path", "left_semi"), new_run_dir(spark, "docx_tables"))
     return limit_documents(docx, 100, "docx", 3).select("path", "file_name", "tables", "error")
 
 

@@ -135,11 +135,23 @@ def decode_documents(
 
     ``files`` needs ``path``, ``file_name``, ``format`` and ``content``. Decoding runs in Arrow
     batches on the executors; an exception, or a format without a decoder, becomes that row's
-    ``error`` (with ``tables`` null) and the job goes on. Output has the ``docs`` columns.
+    ``error`` (with ``tables`` null) and the job goes on. The bytes of formats without a decoder
+    are not read. Output has the ``docs`` columns.
     Filters on ``files`` should be applied before this step: they do not move through it.
     With ``spread``, a corpus read in fewer tasks than cores is redistributed first
     (:func:`spread_for_decoding`).
     """
+    known = F.coalesce(F.col("format").isin(list(decoders)), F.lit(False))
+    message = F.concat(F.lit("no decoder for format "), F.coalesce("format", F.lit("None")))
+    given = {"path": F.col("path"), "file_name": F.col("file_name"), "format": F.col("format"), "error": message}
+    others = files.filter(~known).select(
+        *[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in DOCS_SCHEMA]
+    )
+    return _decoded(files.filter(known), decoders, spread).unionByName(others)
+
+
+def _decoded(files: DataFrame, decoders: dict[str, Callable[[bytes], Decoded]], spread: bool = True) -> DataFrame:
+    """Decode files that all have a format with a decoder."""
     decoders = dict(decoders)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,15 +160,11 @@ def decode_documents(
             out = {name: [] for name in _ARROW_SCHEMA.names}
             for path, name, fmt, content in zip(cols["path"], cols["file_name"], cols["format"], cols["content"]):
                 n_pages = text = tables = error = None
-                decoder = decoders.get(fmt)
-                if decoder is None:
-                    error = f"no decoder for format {fmt}"
-                else:
-                    try:
-                        n_pages, text, tables = decoder(content or b"")
-                    except Exception as exc:  # every failure becomes the row's error
-                        error = _message(exc)
-                        n_pages = text = tables = None
+                try:
+                    n_pages, text, tables = decoders[fmt](content or b"")
+                except Exception as exc:  # every failure becomes the row's error
+                    error = _message(exc)
+                    n_pages = text = tables = None
                 for key, value in zip(_ARROW_SCHEMA.names, (path, name, fmt, n_pages, text, tables, error)):
                     out[key].append(value)
             yield pa.RecordBatch.from_pydict(out, schema=_ARROW_SCHEMA)
@@ -171,7 +179,7 @@ def decode_documents(
 def decode_docx(files: DataFrame) -> DataFrame:
     """Decode the DOCX rows of a scanned corpus into cell grids (lazily, without storing)."""
     docx = files.filter(F.col("format") == "docx")
-    return decode_documents(docx, {"docx": docx_decoder})
+    return _decoded(docx, {"docx": docx_decoder})
 
 
 def load_docx_tables(files: DataFrame, location: str) -> DataFrame:

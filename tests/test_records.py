@@ -4,11 +4,13 @@ from pyspark.sql import functions as F
 
 from formweave.operators import reports as R
 from formweave.operators.records import dedupe_by_file_name, drop_failed, limit_documents, merge_results, pivot_records
+from formweave.plans import jobs
 from formweave.plans.extract import extract_all, extract_forms
 from formweave.operators.routing import doc_type
 from formweave.schema import DOCS_SCHEMA, FIELD_LABELS, FIELDS
 
 from tests.cases import CASES, docs_frame
+from tests.conftest import data_dir
 
 TABLE_ROW = [["Название мероприятия", None, None, "Форум"]]
 
@@ -83,3 +85,10 @@ def test_limit_documents(spark):
     got = limit_documents(d, 3, "docx", 3).collect()
     assert [r["path"] for r in sorted(got, key=lambda r: r["path"])] == ["p0.docx", "p1.docx", "p2.docx"]
     assert {len(r["tables"]) for r in got if r["tables"] is not None} == {3}
+
+
+def test_trial_run_gives_the_first_documents_of_the_whole_corpus(spark):
+    decoded = jobs.load_docx_tables_job(spark, data_dir())
+    wanted = limit_documents(decoded, 100, max_tables=3).select("path", "file_name", "tables", "error")
+    found = jobs.limit_documents_job(spark, data_dir())
+    assert sorted(found.collect(), key=lambda r: r.path) == wanted.collect()
