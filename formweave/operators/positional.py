@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formweave.functions import strip_whitespace
+from formweave.operators.joins import fits_broadcast
 from formweave.schema import EQUIPMENT_PARTS, NEW, OLD
 
 
@@ -40,7 +41,8 @@ def _gated_rules(cell_rules: DataFrame) -> DataFrame:
 def extract_cells(docs: DataFrame, cell_rules: DataFrame, doc_type: str | None = None) -> DataFrame:
     """One row per document and applicable step; value is the stripped cell, null when absent.
 
-    Each document meets the rules of its own ``doc_type`` through one broadcast equi-join; with
+    Each document meets the rules of its own ``doc_type`` through one equi-join, for which the rules
+    are broadcast if they are few enough; with
     ``doc_type`` given, only that layout is read.
     """
     rules = _gated_rules(cell_rules)
@@ -48,7 +50,9 @@ def extract_cells(docs: DataFrame, cell_rules: DataFrame, doc_type: str | None =
     if doc_type is not None:
         rules = rules.filter(F.col("doc_type") == doc_type)
         d = d.filter(F.col("doc_type") == doc_type)
-    joined = d.join(F.broadcast(rules), "doc_type", "inner")
+    if fits_broadcast(cell_rules):
+        rules = F.broadcast(rules)
+    joined = d.join(rules, "doc_type", "inner")
     gate_ok = F.col("gate_row").isNull() | (F.size(F.get("tables", F.col("gate_table"))) > F.col("gate_row"))
     cell = F.get(F.get(F.get("tables", F.col("table_no")), F.col("row_no")), F.col("col_no"))
     return joined.filter(F.coalesce(gate_ok, F.lit(False))).select(
