@@ -62,29 +62,35 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _prefixes(frequent: np.ndarray, rank: np.ndarray):
-    """From doc_id and text to the size and digest of the text's set, and the shingles that come first in it."""
+    """From doc_id and text to the size and digest of the text's set, and the shingles that come first in it.
 
-    def first(own: np.ndarray) -> np.ndarray:
+    A prefix begins with shingles that were counted and are not among the frequent, ``rare`` of them;
+    then come those that were not counted, and the frequent ones last.
+    """
+
+    def first(own: np.ndarray) -> tuple[np.ndarray, int]:
         least = -(-len(own) * SIMILAR // 100)
         length = min(len(own), len(own) - least + MOST_SHARED)
         at = np.searchsorted(frequent, own).clip(0, max(len(frequent) - 1, 0))
         known = frequent[at] == own if len(frequent) else np.zeros(len(own), bool)
-        if known.any():
-            last = own[known][np.argsort(rank[at[known]], kind="stable")]
-            own = np.concatenate([own[~known][:length], last])
-        return own[:length]
+        others = own[~known][:length]
+        last = own[known][np.argsort(rank[at[known]], kind="stable")]
+        rare = int(np.searchsorted(others, np.uint64(COUNTED * 2**64)))
+        return np.concatenate([others, last])[:length], rare
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, texts in slices(batch.column(1)):
                 sets = _sets(texts)
+                firsts = [first(s) for s in sets]
                 columns = [
                     batch.column(0).slice(at, len(texts)),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([_digest(s) if len(s) else None for s in sets], pa.binary()),
-                    pa.array([first(s).view(np.int64) for s in sets], pa.list_(pa.int64())),
+                    pa.array([rare for _, rare in firsts], pa.int64()),
+                    pa.array([prefix.view(np.int64) for prefix, _ in firsts], pa.list_(pa.int64())),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "digest", "prefix"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "digest", "rare", "prefix"])
 
     return prefixes
 
@@ -159,17 +165,17 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     described = stored(
         docs.mapInArrow(
             _prefixes(shingles[order], frequent["n"].to_numpy(np.int64)[order]),
-            "doc_id long, n long, digest binary, prefix array<long>",
+            "doc_id long, n long, digest binary, rare long, prefix array<long>",
         ),
         "prefixes",
     )
-    sets = (
-        described.filter("digest is not null and doc_id is not null")
-        .groupBy("digest")
-        .agg(F.min("doc_id").alias("node"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
-    )
-    families = connected_components(_candidates(sets))
-    components = connected_components(_links(docs, families))
+    filled = described.filter("digest is not null and doc_id is not null")
+    # One struct, so that all uses of the prefixes read the same shuffle.
+    own = F.first(F.struct("n", "rare", "prefix")).alias("own")
+    sets = filled.groupBy("digest").agg(F.min("doc_id").alias("node"), own)
+    families = connected_components(_candidates(sets.select("node", "own.*")))
+    sized = filled.select(F.col("doc_id").alias("node"), "n").join(families, "node")
+    components = connected_components(_links(docs, sized.withColumnRenamed("component", "family")))
     named = sets.select("digest", "node").join(components, "node", "left")
     named = named.select("digest", F.coalesce("component", "node").alias("component_id"))
     return described.join(named, "digest", "left").select(
@@ -180,12 +186,19 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 def _candidates(sets: DataFrame) -> DataFrame:
     """Links ``a, b`` such that any two similar sets are connected by them."""
     least = F.ceil(F.col("n") * SIMILAR / 100)
-    first = sets.select("node", "n", F.posexplode("prefix").alias("place", "shingle"))
+    first = sets.select("node", "n", "rare", F.posexplode("prefix").alias("place", "shingle"))
     level = F.greatest(F.col("place") - (F.col("n") - least) + 1, F.lit(1))
     # Most shingles have one holder and end here, so their rows are kept narrow: size and level share a number.
-    first = first.select("shingle", "node", (F.col("n") * 8 + level).alias("size_level"))
-    holders = first.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("hub")).filter("holders > 1")
-    shared = first.join(holders, "shingle").withColumn("n", F.floor(F.col("size_level") / 8))
+    is_rare = (F.col("place") < F.col("rare")).alias("is_rare")
+    first = first.select("shingle", "node", (F.col("n") * 8 + level).alias("size_level"), is_rare)
+    # Rare shingles, nearly all, are shuffled once. Others may have a great share of all documents as
+    # holders, so they are counted before the shuffle and joined with their counts.
+    rare, others = first.filter("is_rare").drop("is_rare"), first.filter("not is_rare").drop("is_rare")
+    same = Window.partitionBy("shingle")
+    rare = rare.withColumn("holders", F.count("*").over(same)).withColumn("hub", F.min("node").over(same))
+    holders = others.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("hub")).filter("holders > 1")
+    shared = rare.filter("holders > 1").union(others.join(holders, "shingle"))
+    shared = shared.withColumn("n", F.floor(F.col("size_level") / 8))
     shared = shared.withColumn("level", (F.col("size_level") % 8).cast("int")).withColumn("least", least)
     shared = stored(shared.drop("size_level"), "shared_shingles")
     # All holders of a frequent shingle are candidates of each other: a star connects them.
@@ -211,19 +224,21 @@ def _candidates(sets: DataFrame) -> DataFrame:
     return stars.union(pairs.select("a", "b"))
 
 
-def _links(docs: DataFrame, families: DataFrame) -> DataFrame:
-    """Compare the sets of each family exactly; returns links ``a, b`` that connect what is similar."""
+def _links(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Compare the sets of each family exactly; returns links ``a, b`` that connect what is similar.
+
+    ``members`` has ``node, n, family``. Tiles are planned from it alone, so the sets move only twice:
+    to meet the plan, and to their tiles.
+    """
+    members = stored(members, "families")
     bit = lambda node: F.pmod(F.xxhash64(node), F.lit(MAP_BITS)).cast("long")
     maybe = np.zeros(MAP_BITS // 8, np.uint8)
     number = bit("node") + 1  # Spark's bitmaps count from 1
-    parts = families.groupBy(F.bitmap_bucket_number(number).alias("part"))
+    parts = members.groupBy(F.bitmap_bucket_number(number).alias("part"))
     for part, bits in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position(number))).collect():
         maybe[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
     packed = docs.select(bit("doc_id").alias("bit"), "doc_id", "text").filter("doc_id is not null")
     packed = packed.mapInArrow(_packed(maybe), "node long, n long, shingles binary")
-    members = stored(
-        packed.join(families, "node").select("node", F.col("component").alias("family"), "n", "shingles"), "families"
-    )
     # Large families are dealt into blocks by size; a tile holds two blocks whose sizes can be similar.
     sizes = members.groupBy("family", "n").agg(F.count("*").alias("same"))
     before = Window.partitionBy("family").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
@@ -243,8 +258,8 @@ def _links(docs: DataFrame, families: DataFrame) -> DataFrame:
     sides = tiles.select("family", "block", tile).union(tiles.filter("block != block_b").select("family", "block_b", tile))
     dealt = placed.distinct().join(sides, ["family", "block"]).select("node", "n", "tile")
     return (
-        members.select("node", "n", "shingles")
-        .join(dealt, ["node", "n"])
+        packed.join(dealt, ["node", "n"])
+        .select("tile", "node", "shingles")
         .groupBy("tile")
         .applyInPandas(_classes, "a long, b long")
         .filter("a != b")
