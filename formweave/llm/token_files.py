@@ -88,9 +88,9 @@ def write_tokens(
 
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
-    parts = docs.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    # Without a fixed number of ranges, Spark joins small ones: each segment has a fixed cost.
     (
-        rows.repartitionByRange(int(parts), "doc_id")
+        rows.repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", F.xxhash64("text"))
         .select(F.spark_partition_id().alias("part"), "doc_id", "text")
         .mapInArrow(segments, SEGMENTS)
