@@ -94,9 +94,10 @@ class Words:
         """
         n, counts = len(self.hashes), np.diff(self.bounds)
         weights = powers(k + 1)[1:]
-        runs = np.zeros(max(n - k + 1, 0), np.uint64)
+        m = max(n - k + 1, 0)
+        runs = np.zeros(m, np.uint64)
         for i in range(k):
-            runs += self.hashes[i : n - k + 1 + i] * weights[i]
+            runs += self.hashes[i : i + m] * weights[i]
         sizes = np.where(counts >= k, counts - k + 1, np.minimum(counts, 1))
         bounds = np.concatenate([[0], np.cumsum(sizes)])
         at = np.arange(bounds[-1]) - np.repeat(bounds[:-1] - self.bounds[:-1], sizes)

@@ -39,6 +39,12 @@ def test_shingles_match_word_tuples(k):
     assert len(set(seen.values())) == len(seen)
 
 
+@pytest.mark.parametrize("n", range(1, 6))
+def test_columns_of_few_words_have_one_shingle(n):
+    hashes, bounds = Words(pa.array([" ".join("abcde"[:n]), None])).shingles(5)
+    assert len(hashes) == 1 and list(bounds) == [0, 1, 1]
+
+
 def test_slices_cover_a_column_once():
     column = pa.array(["x" * 10, None, "y" * 500, "", "z"] * 7)
     parts = list(slices(column, 40))
