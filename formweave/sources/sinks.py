@@ -1,8 +1,10 @@
 """Writing record tables, reports and JSON-lines exports.
 
-A write is staged in full in a hidden folder at the output location and then takes the place of the
-earlier output, so any Spark reader given the location finds exactly one table. The earlier files are
-moved to a hidden folder beside it and never deleted; retention is up to the owner of the location.
+A write is staged in full in a hidden folder at the output location. One small marker file then makes
+it the current table, and only after that do its files take the place of the earlier ones, so any Spark
+reader given the location finds exactly one table. If a job dies while files move, :func:`read_output`
+still reads the whole new table, and the next write finishes the move. The earlier files are moved to a
+hidden folder and never deleted; retention is up to the owner of the location.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from formweave.schema import FIELD_LABELS, FIELDS
 
-STAGED, REPLACED = "_staged", "_replaced"
+STAGED, PENDING, REPLACED = "_staged", "_pending", "_replaced"
 # CSV marker for null, so that null and "" stay distinct through a round trip.
 CSV_NULL = "\\N"
 
@@ -40,11 +42,11 @@ def _data_files(spark: SparkSession, folder: str) -> list:
     return [f for f in files if f.getName()[0] not in "_."]
 
 
-def _move(spark: SparkSession, files: list, folder: str) -> None:
+def _move(spark: SparkSession, files: list, folder: str, prefix: str = "") -> None:
     jvm, fs, path = _hadoop(spark, folder)
     fs.mkdirs(path)
     for file in files:
-        if not fs.rename(file, jvm.org.apache.hadoop.fs.Path(path, file.getName())):
+        if not fs.rename(file, jvm.org.apache.hadoop.fs.Path(path, prefix + file.getName())):
             raise IOError(f"could not move {file} to {folder}")
 
 
@@ -55,11 +57,32 @@ def _new_version() -> str:
 
 def _replace(spark: SparkSession, location: str, version: str, empty: bool) -> str | None:
     """Let the staged ``version``, or nothing, take the place of the output at ``location``."""
-    _move(spark, _data_files(spark, location), f"{location}/{REPLACED}/{version}")
-    if empty:
-        return None
-    _move(spark, _data_files(spark, f"{location}/{STAGED}/{version}"), location)
-    return location
+    _finish_moves(spark, location)
+    # A version that was never staged has no files, and stands for no table.
+    _, fs, marker = _hadoop(spark, f"{location}/{PENDING}/{_new_version() if empty else version}")
+    fs.create(marker, False).close()
+    _finish_moves(spark, location)
+    return None if empty else location
+
+
+def _finish_moves(spark: SparkSession, location: str) -> None:
+    """Move the files of a version that is current but not yet in place; repeating it does no harm."""
+    for marker in _data_files(spark, f"{location}/{PENDING}"):
+        version = marker.getName()
+        earlier = [f for f in _data_files(spark, location) if not f.getName().startswith(version)]
+        _move(spark, earlier, f"{location}/{REPLACED}/{version}")
+        _move(spark, _data_files(spark, f"{location}/{STAGED}/{version}"), location, f"{version}-")
+        _move(spark, [marker], f"{location}/{REPLACED}/{PENDING}")
+
+
+def _current_files(spark: SparkSession, location: str) -> list:
+    """The files of the current table, wherever an interrupted move has left them."""
+    files = _data_files(spark, location)
+    for marker in _data_files(spark, f"{location}/{PENDING}"):
+        version = marker.getName()
+        files = [f for f in files if f.getName().startswith(version)]
+        files += _data_files(spark, f"{location}/{STAGED}/{version}")
+    return files
 
 
 def _marked(df: DataFrame) -> DataFrame:
@@ -111,13 +134,14 @@ def write_table(df: DataFrame, location: str, format: str = "parquet", on_empty:
 
 def read_output(spark: SparkSession, location: str, format: str = "parquet", schema=None) -> DataFrame | None:
     """Read the current table at ``location``; None when the location holds no output."""
-    if not _data_files(spark, location):
+    files = _current_files(spark, location)
+    if not files:
         return None
-    table = _read(spark, location, format, schema)
+    table = _read(spark, [f.toString() for f in files], format, schema)
     return _unmarked(table) if format == "csv" else table
 
 
-def _read(spark: SparkSession, folder: str, format: str, schema=None) -> DataFrame:
+def _read(spark: SparkSession, folder: str | list[str], format: str, schema=None) -> DataFrame:
     reader = spark.read if schema is None else spark.read.schema(schema)
     if format == "csv":
         reader = (

@@ -1,18 +1,18 @@
 """Extracting records continuously as request files land in the tree.
 
 The files table is read as a stream. Each micro-batch scans, decodes and extracts its own
-files and upserts the records into a record table keyed by file name, where the greatest path
-wins, so arrival order does not matter and a file delivered twice counts once.
+files and appends the records to a record log. The record table is read from the log with one row
+per file name, where the greatest path wins, so arrival order does not matter and a file delivered
+twice counts once.
 
 PDF first pages come from the decoded-pages table. When the stream starts, that table is
 reduced once to one summary row per path (first page, page count, error) and stored split into
 hash buckets of the path; a micro-batch reads only the buckets its PDFs fall in, instead of
 scanning every page again. Pages decoded after the start are picked up at the next start.
 
-The record table is split into hash buckets of the file name. A micro-batch rewrites only the
-buckets it touches, into a fresh folder, and then commits by publishing a new small manifest that
-maps each bucket to its current folder. A batch replayed after a restart repeats an idempotent
-merge, so the table loses and duplicates nothing.
+A micro-batch only adds a folder of its own to the log and never touches earlier ones. A batch
+replayed after a restart adds the same records again, of which the table keeps one, so it loses and
+duplicates nothing.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +31,6 @@ from formweave.schema import FIELDS
 from formweave.session import new_run_dir, remove_run_dir
 from formweave.sources.pages import page_summary
 from formweave.sources.scan import scan_documents
-from formweave.sources.sinks import read_output, write_table
 from formweave.sources.tables import Corpus, stream_source
 
 FILES_SCHEMA = T.StructType(
@@ -43,7 +43,7 @@ FILES_SCHEMA = T.StructType(
 )
 
 OUTPUT = ["file_name", "path", *FIELDS]
-MANIFEST = "manifest"
+LOG_SCHEMA = ", ".join(f"{c} string" for c in OUTPUT) + ", batch_id long, attempt string"
 DEFAULT_BUCKETS = 64
 
 
@@ -51,56 +51,23 @@ def bucket_of(file_name, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(file_name), F.lit(buckets)).cast("int")
 
 
-def _manifest(spark: SparkSession, location: str) -> dict[int, str]:
-    man = read_output(spark, f"{location}/{MANIFEST}")
-    if man is None:
-        return {}
-    return {row["bucket"]: row["folder"] for row in man.collect()}
-
-
 def read_records(spark: SparkSession, location: str) -> DataFrame:
-    """The current record table: one row per file name."""
-    folders = list(_manifest(spark, location).values())
-    if not folders:
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in OUTPUT))
-    return spark.read.parquet(*folders).select(*OUTPUT)
-
-
-def upsert(records: DataFrame, location: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge ``records`` into the bucketed record table at ``location``; the greatest path wins per name.
-
-    The incoming records are first written to a staging folder, which runs their extraction
-    exactly once and cuts the lineage; the touched buckets are then listed from that table,
-    merged with their current folders and written as new bucket folders, and a new manifest is
-    published last. The staging folder is removed once the merged buckets are written.
-    """
-    spark = records.sparkSession
+    """The current record table: one row per file name, from its greatest path as last delivered."""
+    try:
+        log = spark.read.schema(LOG_SCHEMA).parquet(f"{location}/data")
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        log = spark.createDataFrame([], LOG_SCHEMA)
+    best = log.groupBy("file_name").agg(F.max_by(F.struct(*OUTPUT), F.struct("path", "batch_id", "attempt")).alias("r"))
+    return best.select(*[F.col("r." + c).alias(c) for c in OUTPUT])
+
+
+def append(records: DataFrame, location: str, batch_id: int) -> None:
+    """Add the ``records`` of a micro-batch to the record log at ``location``."""
     stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    run = f"v={stamp}-{uuid.uuid4().hex[:8]}"
-    staging = new_run_dir(spark, "upsert_staging")
-    records.select(*OUTPUT).withColumn("bucket", bucket_of(F.col("file_name"), buckets)).write.mode(
-        "errorifexists"
-    ).parquet(staging)
-    fresh = spark.read.parquet(staging)
-    touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
-    if not touched:
-        remove_run_dir(spark, staging)
-        return
-    manifest = _manifest(spark, location)
-    old_folders = [manifest[b] for b in touched if b in manifest]
-    merged = fresh.select("bucket", *OUTPUT)
-    if old_folders:
-        current = spark.read.parquet(*old_folders).select(*OUTPUT)
-        merged = merged.unionByName(current.withColumn("bucket", bucket_of(F.col("file_name"), buckets)))
-    best = merged.groupBy("bucket", "file_name").agg(F.max_by(F.struct(*OUTPUT), "path").alias("r"))
-    out = best.select("bucket", *[F.col("r." + c).alias(c) for c in OUTPUT])
-    folder = f"{location}/data/{run}"
-    out.write.mode("errorifexists").partitionBy("bucket").parquet(folder)
-    for b in touched:
-        manifest[b] = f"{folder}/bucket={b}"
-    rows = [(b, f) for b, f in sorted(manifest.items())]
-    write_table(spark.createDataFrame(rows, "bucket int, folder string"), f"{location}/{MANIFEST}")
-    remove_run_dir(spark, staging)
+    attempt = f"{stamp}-{uuid.uuid4().hex[:8]}"
+    records.select(*OUTPUT).write.mode("errorifexists").parquet(f"{location}/data/batch_id={batch_id}/attempt={attempt}")
 
 
 def store_page_summary(pages: DataFrame, location: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
@@ -124,7 +91,7 @@ def summary_for(summary: DataFrame, files: DataFrame, buckets: int) -> DataFrame
 
 
 def make_batch_writer(summary: DataFrame, rules: Rules, location: str, buckets: int = DEFAULT_BUCKETS):
-    """The ``foreachBatch`` function: extract the batch's files and upsert them."""
+    """The ``foreachBatch`` function: extract the batch's files and log their records."""
 
     def write_batch(files: DataFrame, batch_id: int) -> None:
         spark = files.sparkSession
@@ -132,8 +99,8 @@ def make_batch_writer(summary: DataFrame, rules: Rules, location: str, buckets:
         staging = new_run_dir(spark, "stream_batch_docs")
         docs = store_docs(files, None, staging, summary=summary_rows)
         records = dedupe_by_file_name(drop_failed(extract_all(docs, rules)))
-        upsert(records, location, buckets)
-        # The batch's staged documents are no longer read once its records are committed.
+        append(records, location, batch_id)
+        # The batch's staged documents are no longer read once its records are written.
         remove_run_dir(spark, staging)
 
     return write_batch

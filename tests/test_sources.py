@@ -119,6 +119,30 @@ def test_write_table_is_lossless_and_replaces(spark, fmt):
     assert plain.count() == len(rows) and plain.columns == df.columns
 
 
+@pytest.mark.parametrize("moves", range(4))
+def test_interrupted_replacement_loses_nothing(spark, monkeypatch, moves):
+    from formweave.sources import sinks
+
+    location = new_run_dir(spark, "test_interrupted")
+    write_table(spark.range(5).repartition(2), location)
+    move, done = sinks._move, []
+
+    def failing(session, files, *rest):
+        for file in files:
+            if len(done) == moves:
+                raise IOError("the job died here")
+            done.append(file)
+            move(session, [file], *rest)
+
+    monkeypatch.setattr(sinks, "_move", failing)
+    with pytest.raises(IOError):
+        write_table(spark.range(10, 17).repartition(2), location)
+    monkeypatch.undo()
+    assert sorted(r.id for r in read_output(spark, location).collect()) == list(range(10, 17))
+    write_table(spark.range(3), location)
+    assert spark.read.parquet(location).count() == read_output(spark, location).count() == 3
+
+
 @pytest.mark.parametrize("fmt", ["parquet", "csv", "json"])
 def test_no_rows_leave_nothing(spark, fmt):
     location = new_run_dir(spark, "test_nothing")

@@ -74,3 +74,16 @@ def test_file_stream_upserts_across_restarts(spark, rules, tmp_path):
     cols = ["file_name", "path", *FIELDS]
     assert _rows(got, cols) == _rows(want, cols)
     assert drop_failed(extract_all(docs, rules)).select("file_name").distinct().count() == got.count()
+
+
+def test_replayed_batches_keep_all_records(spark):
+    location = new_run_dir(spark, "test_record_log")
+    assert SF.read_records(spark, location).count() == 0
+
+    def records(*paths):
+        return spark.createDataFrame([(p[-5:], p, *["x"] * len(FIELDS)) for p in paths], ", ".join(f"{c} string" for c in SF.OUTPUT))
+
+    SF.append(records("b/1.pdf", "a/2.pdf"), location, 0)
+    for _ in range(2):  # the second time as after a restart
+        SF.append(records("a/1.pdf", "c/2.pdf", "a/3.pdf"), location, 1)
+    assert _rows(SF.read_records(spark, location), ["path"]) == [("a/3.pdf",), ("b/1.pdf",), ("c/2.pdf",)]
