@@ -10,9 +10,12 @@ from formweave.session import ensure_importable
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language."""
+    """Drop documents without a recognisable language; if none is labelled, those without letters."""
     ensure_importable(spark)
-    found = language_id.identify(docs.withColumn("body", F.col("text")), language_id.fit(docs), text_col="body")
+    model = language_id.fit(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}")).select(docs.columns)
+    found = language_id.identify(docs.withColumn("body", F.col("text")), model, text_col="body")
     return found.filter(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
 
 

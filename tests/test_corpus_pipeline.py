@@ -1,0 +1,23 @@
+"""Stages of the corpus pipeline on rows with missing labels."""
+
+import random
+
+import corpus_pipeline as P
+
+# Made-up texts: words of random letters, long enough to be compared by shingles.
+RNG = random.Random(3)
+A, B, C, ITEM = (" ".join("".join(RNG.choices("abcdefghij", k=6)) for _ in range(n)) for n in (60, 60, 60, 30))
+SCHEMA = "doc_id long, text string, lang string, source string"
+
+
+def table(spark, *rows):
+    return spark.createDataFrame([(i, t, None, "s") for i, t in rows], SCHEMA).repartition(3)
+
+
+def texts(df):
+    return sorted(r.text for r in df.collect())
+
+
+def test_unlabelled_documents_are_kept(spark):
+    docs = table(spark, (1, A), (2, "12 !"), (3, None), (4, ""), (None, B))
+    assert texts(P.keep_known_languages(spark, docs, "")) == sorted([A, B])
