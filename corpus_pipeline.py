@@ -9,35 +9,51 @@ from formweave.llm import decontaminate, language_id, mixing, similar_documents,
 from formweave.session import ensure_importable
 
 
+#: Tells rows apart where identifiers are missing or repeated. The first stage stores it, the mix drops it.
+ROW = "row_no"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored row number; documents that have one keep it."""
+    if ROW in docs.columns:
+        return docs
+    return tables.stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language; if none is labelled, those without letters."""
     ensure_importable(spark)
     model = language_id.fit(docs)
+    columns = [*[c for c in docs.columns if c != ROW], F.monotonically_increasing_id().alias(ROW)]
     if not model.languages:
-        return docs.filter(F.col("text").rlike(r"\p{L}")).select(docs.columns)
+        return docs.filter(F.col("text").rlike(r"\p{L}")).select(columns)
     found = language_id.identify(docs.withColumn("body", F.col("text")), model, text_col="body")
-    return found.filter(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
+    return found.filter(F.col("lang_pred") != language_id.UNKNOWN).select(columns)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest identifier, of each class of similar ones."""
-    classes = similar_documents.similar_documents(docs)
-    others = classes.filter("component_id != doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    docs = numbered(docs)
+    classes = similar_documents.similar_documents(docs, id_col=ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first")
+    kept = classes.join(docs.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first)
+    return docs.join(kept.select(f"first.{ROW}"), ROW, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain benchmark items."""
-    found = decontaminate.find_items(docs, tables.read(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    docs = numbered(docs)
+    found = decontaminate.find_items(docs, tables.read(spark, sf_dir, "benchmark"), id_col=ROW)
+    return docs.join(found.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources have their target shares of words."""
-    taken = mixing.mix_sources(docs, weights=[5, 2, 1], share=1.5).taken()
-    copies = taken.groupBy("doc_id").agg(F.max(F.round(F.col("taken") / F.greatest("size", F.lit(1)))).alias("copies"))
+    docs = numbered(docs)
+    taken = mixing.mix_sources(docs, weights=[5, 2, 1], share=1.5, row_col=ROW).taken()
+    copies = taken.select(ROW, F.round(F.col("taken") / F.greatest("size", F.lit(1))).alias("copies"))
     times = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
-    return docs.join(copies.filter("copies > 0"), "doc_id").withColumn("copy", times).select(docs.columns)
+    return docs.join(copies.filter("copies > 0"), ROW).withColumn("copy", times).select(docs.columns).drop(ROW)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

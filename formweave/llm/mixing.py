@@ -69,17 +69,19 @@ def mix_sources(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    row_col: str | None = None,
 ) -> Mix:
     """Plan a mix of ``share`` times all words, with ``weights`` repeating over the sources in code-point order.
 
     Documents without a source form a source of their own, last in order. A document with a null or
     text without words has size 0 and is never taken. Repeated rows are separate documents. An empty
     table gives an empty mix. Other columns are ignored. The same rows give the same mix whenever no
-    identifier is repeated.
+    identifier is repeated. ``row_col`` names a column of distinct row numbers to use as ``row_no``; by
+    default rows are numbered here.
     """
     sized = stored(
         docs.select(
-            F.monotonically_increasing_id().alias("row_no"),
+            (F.col(row_col) if row_col else F.monotonically_increasing_id()).alias("row_no"),
             F.col(id_col).alias("doc_id"),
             F.col(source_col).alias("source"),
             F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),

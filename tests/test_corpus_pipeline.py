@@ -1,7 +1,9 @@
-"""Stages of the corpus pipeline on rows with missing labels."""
+"""Stages of the corpus pipeline on rows with missing labels and with missing or repeated identifiers."""
 
 import random
 
+import pytest
+
 import corpus_pipeline as P
 
 # Made-up texts: words of random letters, long enough to be compared by shingles.
@@ -21,3 +23,21 @@ def texts(df):
 def test_unlabelled_documents_are_kept(spark):
     docs = table(spark, (1, A), (2, "12 !"), (3, None), (4, ""), (None, B))
     assert texts(P.keep_known_languages(spark, docs, "")) == sorted([A, B])
+
+
+@pytest.mark.parametrize("ids", [(1, 1, 2, 3), (None, None, None, 4), (1, None, None, None)])
+def test_one_of_similar_rows_stays_whatever_their_identifiers(spark, ids):
+    docs = table(spark, *zip(ids, (A, A, B, C)))
+    assert texts(P.drop_similar(spark, docs, "")) == sorted([A, B, C])
+
+
+def test_benchmark_copies_go_and_rows_of_the_same_identifier_stay(spark, tmp_path):
+    spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = table(spark, (1, A), (1, f"{B} {ITEM}"), (None, f"{C} {ITEM}"), (None, C))
+    assert texts(P.drop_benchmark_copies(spark, docs, str(tmp_path))) == sorted([A, C])
+
+
+def test_mix_takes_rows_without_identifiers(spark):
+    mixed = P.mix(spark, table(spark, (None, A), (None, B), (7, C), (7, A)), "")
+    assert set(texts(mixed)) == {A, B, C} and 5 <= mixed.count() <= 7
+    assert mixed.columns == ["doc_id", "text", "lang", "source"]
