@@ -46,15 +46,13 @@ def judge_urls(
     url_col: str = "url",
     strength: float = 4.0,
     blocked_before: float = 0.1,
-    most_literals: int = 50,
     depth: int = 8,
 ) -> DataFrame:
     """Judge every address: ``page_id, host, path, rule, verdict, template, blocked_share``.
 
     ``blocked_share`` is the share of blocked ones among a template's labelled addresses, smoothed as
     if ``strength`` more had been seen with a share of ``blocked_before``; from one half on the
-    template is rejected. A template nobody has labelled is allowed. A node with more than
-    ``most_literals`` different segments has only wildcards below it; segments from the ``depth``-th
+    template is rejected. A template nobody has labelled is allowed. Segments from the ``depth``-th
     on count as one. Null addresses and those without ``://`` have an empty host and path, and are
     judged like any other. Repeated rows each give a row; other columns are ignored.
     """
@@ -75,7 +73,7 @@ def judge_urls(
     labelled = F.col("rule").isNotNull().cast("long")
     blocked = F.coalesce(F.col("rule.verdict") == "block", F.lit(False)).cast("long")
     shapes = judged.groupBy("host", "shape").agg(F.sum(labelled).alias("labelled"), F.sum(blocked).alias("blocked"))
-    templates = stored(path_templates(shapes, most_literals, depth), "templates")
+    templates = stored(path_templates(shapes, depth), "templates")
     per_template = templates.groupBy("host", "template").agg(
         F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")
     )
@@ -95,12 +93,14 @@ def judge_urls(
     )
 
 
-def path_templates(shapes: DataFrame, most_literals: int, depth: int) -> DataFrame:
+def path_templates(shapes: DataFrame, depth: int) -> DataFrame:
     """Add to every ``host, shape, labelled, blocked`` the template that it falls under, from the root downwards.
 
-    The literal branches of a node are merged into a wildcard when there are too many of them, or
-    when their labels tell no two of them apart: each branch's share of blocked addresses is within
-    two standard errors of the share of all, and every one of them has labels.
+    The branches of a node are merged into a wildcard when their labels tell no two of them apart:
+    every one of them has labels, and its share of blocked addresses is within two standard errors of
+    the share of all, or a little more where there are many branches, as some then differ by chance.
+    This holds for any number of branches, so addresses without labels never share a template with
+    blocked ones just because a host has many sections.
     """
     node = shapes.withColumn("template", F.array().cast("array<string>"))
     levels = shapes.agg(F.max(F.size("shape"))).first()[0] or 0
@@ -111,14 +111,17 @@ def path_templates(shapes: DataFrame, most_literals: int, depth: int) -> DataFra
             F.sum("labelled").alias("n"), F.sum("blocked").alias("bad")
         )
         literal = ~F.col("segment").isin(ANY, END, "")
-        total, bad = F.sum(F.when(literal, F.col("n"))).over(here), F.sum(F.when(literal, F.col("bad"))).over(here)
+        # Merged branches also meet the variable segments, which therefore have to be alike, too.
+        joined = ~F.col("segment").isin(END, "")
+        total, bad = F.sum(F.when(joined, F.col("n"))).over(here), F.sum(F.when(joined, F.col("bad"))).over(here)
         share = bad / F.greatest(total, F.lit(1))
         error = F.sqrt(F.greatest(share * (1 - share), F.lit(0.01)) / F.greatest("n", F.lit(1)))
-        apart = (F.col("n") == 0) | (F.abs(F.col("bad") / F.greatest("n", F.lit(1)) - share) > 2 * error)
+        errors = F.sqrt(4 + 2 * F.log(F.greatest(F.sum(joined.cast("int")).over(here) / 2, F.lit(1.0))))
+        apart = (F.col("n") == 0) | (F.abs(F.col("bad") / F.greatest("n", F.lit(1)) - share) > errors * error)
         branches = (
             branches.withColumn("literals", F.sum(literal.cast("int")).over(here))
-            .withColumn("apart", F.max(literal & apart).over(here))
-            .withColumn("merge", (F.col("literals") > most_literals) | (F.col("literals") > 1) & ~F.col("apart"))
+            .withColumn("apart", F.max(joined & apart).over(here))
+            .withColumn("merge", (F.col("literals") > 1) & ~F.col("apart"))
             .select("host", "template", "segment", F.when(literal & F.col("merge"), ANY).otherwise(F.col("segment")).alias("name"))
         )
         step = F.when(F.col("name") == END, F.array().cast("array<string>")).otherwise(F.array("name"))

@@ -200,6 +200,15 @@ def test_url_rules_and_templates(spark):
     assert judge_urls(pages.limit(0), RULES).count() == 0
 
 
+def test_unlabelled_sections_stay_allowed_however_many(spark):
+    from formweave.llm.url_filter import RULES, judge_urls
+
+    urls = [f"http://b.net/{s}/{i}" for s in ("es", "fr") for i in range(100)]
+    urls += [f"http://b.net/part-{chr(97 + i // 26)}{chr(97 + i % 26)}/{i}" for i in range(60)]
+    found = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), RULES).collect()
+    assert {r.page_id for r in found if r.verdict == "block"} == set(range(200)) and len(found) == len(urls)
+
+
 def test_token_coder_round_trip():
     import numpy as np
 
