@@ -25,13 +25,22 @@ SPELLINGS = {
     "v2 0": "version 2 0",
     "v3": "version 3",
 }
-#: A line that only states who holds the copyright, or that all rights are reserved.
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*+(?:copyright\b|\(c\)|©|all rights reserved)[^\n]*+$"
+#: What follows the word in a line that states who holds the copyright: a sign, a year or a blank to fill in, or a name.
+_HOLDER = (
+    r"(?:©|\([cC]\)|[0-9]{4}|[<\[{]|(?<=Copyright[ ])(?:by )?"
+    r"(?!Holder|Owner|Licen[cs]|Notice|Law|Act\b|Right|Protection|Treat|Statement|Disclaimer|Interest)\p{Lu})"
+)
+#: A line that only states who holds the copyright, or that all rights are reserved. Licences also have
+#: sentences with a line that begins with the word, and items (c).
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n(©]*+(?:(?:©|\([cC]\)\h*+(?:[0-9]{4}|[<\[{])|\(?(?i:copyright)[\h:,]*+" + _HOLDER + r")[^\n]*+"
+    r"|(?i:all rights reserved)[^\p{L}\p{N}\n]*+)$"
+)
 
 
 def canonical(text: Column) -> Column:
     """The words of a text, lower-cased and separated by single spaces, in their usual spelling."""
-    words = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " "), r"[^\p{L}\p{N}]++", " ")
+    words = F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, " ")), r"[^\p{L}\p{N}]++", " ")
     spelled = F.concat(F.lit(" "), F.trim(words), F.lit(" "))
     for variant, usual in SPELLINGS.items():
         spelled = F.replace(spelled, F.lit(f" {variant} "), F.lit(f" {usual} "))

@@ -144,6 +144,18 @@ def test_licences(spark):
     assert found == {1: (["MIT"], "MIT"), 2: (["MIT"], None), 3: ([], None), 4: ([], None), 5: ([], None)}
 
 
+def test_copyright_lines_do_not_matter_and_line_breaks_neither(spark):
+    from formweave.llm.known_licenses import KNOWN, MIT
+    from formweave.llm.license_scan import license_scan
+
+    line = "Copyright (c) <year> <copyright holders>"
+    holders = ["(c) 2020 A. Person", "© A. Person", "Copyright 2020 A. Person", "Copyright A. Person", "# Copyright © 2020 A. Person\nAll rights reserved."]
+    texts = [MIT.replace(line, h) for h in holders]
+    texts += [MIT.replace(f" {word}", f"\n{word}") for word in ("COPYRIGHT HOLDERS", "copyright notice")]
+    docs, known = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(KNOWN, "license string, text string")
+    assert {r.doc_id for r in license_scan(docs, known).collect() if r.whole_text == "MIT"} == set(range(len(texts)))
+
+
 def test_repeated_passages_stay_once(spark, docs):
     from formweave.llm.line_dedup import remove_repeated_lines
 
