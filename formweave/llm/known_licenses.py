@@ -1,4 +1,12 @@
-"""Licence texts and notices that the licence scan recognises, by SPDX identifier."""
+"""Licence texts and notices that the licence scan recognises, by SPDX identifier.
+
+Long licences are files in the folder ``licenses``, named by their identifiers.
+"""
+
+from __future__ import annotations
+
+import re
+from importlib.resources import files
 
 _AS_IS = """IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
 LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
@@ -32,13 +40,30 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
 
+
+def renderings(text: str) -> list[str]:
+    """A licence as it is commonly given: with and without its title, numbers of items, appendix, and old addresses."""
+    texts = [text, text.partition("END OF TERMS AND CONDITIONS")[0], text.partition("END OF TERMS AND CONDITIONS")[0] + "END OF TERMS AND CONDITIONS"]
+    texts += [t.strip().partition("\n\n")[2] for t in texts if re.match(r"\s*(MIT|ISC|BSD)\b", t)]
+    texts += [re.sub(r"(?m)^\s*[0-9]\. ", "* ", t) for t in texts if "Redistribution and use" in t]
+    texts += [t.replace("https://", "http://") for t in texts]
+    return sorted(set(texts))
+
+
+def whole_licenses() -> list[tuple[str, str]]:
+    """``(SPDX identifier, text)`` of all whole licences, in each of their renderings."""
+    texts = [("MIT", MIT), ("ISC", ISC)]
+    for file in files("formweave.llm").joinpath("licenses").iterdir():
+        texts.append((file.name.removesuffix(".txt"), file.read_text("utf-8")))
+    return [(name, rendering) for name, text in sorted(texts) for rendering in renderings(text)]
+
+
 #: (SPDX identifier, text), whole licences and the one-line notices that name them.
 KNOWN = [
-    ("MIT", MIT),
+    *whole_licenses(),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "SPDX-License-Identifier: MIT"),
-    ("ISC", ISC),
     ("ISC", "SPDX-License-Identifier: ISC"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),

@@ -156,6 +156,22 @@ def test_copyright_lines_do_not_matter_and_line_breaks_neither(spark):
     assert {r.doc_id for r in license_scan(docs, known).collect() if r.whole_text == "MIT"} == set(range(len(texts)))
 
 
+def test_whole_texts_of_common_licences(spark):
+    from importlib.resources import files
+
+    from formweave.llm.known_licenses import KNOWN
+    from formweave.llm.license_scan import license_scan
+
+    names = "Apache-2.0 BSD-2-Clause BSD-3-Clause CC0-1.0 GPL-2.0-only GPL-3.0-only LGPL-2.1-only LGPL-3.0-only MPL-2.0".split()
+    texts = {n: files("formweave.llm").joinpath("licenses", f"{n}.txt").read_text("utf-8") for n in names}
+    rows = [(n, t.replace("[yyyy] [name of copyright owner]", "2020 A. Person")) for n, t in texts.items()]
+    # Without title and numbers, as in many packages.
+    rows.append(("BSD-3-Clause", texts["BSD-3-Clause"].partition("\n\n")[2].replace("\n1. ", "\n* ").replace("\n2. ", "\n* ").replace("\n3. ", "\n* ")))
+    docs, known = spark.createDataFrame(rows, "name string, text string"), spark.createDataFrame(KNOWN, "license string, text string")
+    found = license_scan(docs, known, id_col="name").collect()
+    assert len(found) == len(rows) and all(r.whole_text == r.doc_id for r in found)
+
+
 def test_repeated_passages_stay_once(spark, docs):
     from formweave.llm.line_dedup import remove_repeated_lines
 
