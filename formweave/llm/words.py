@@ -29,9 +29,9 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def powers(n: int) -> np.ndarray:
+def powers(n: int, base: np.uint64 = BASE) -> np.ndarray:
     """The first ``n`` powers of the base, modulo 2**64."""
-    out = np.full(max(n, 1), BASE, np.uint64)
+    out = np.full(max(n, 1), base, np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
@@ -54,16 +54,37 @@ def slices(column: pa.Array, most_bytes: int = 4_000_000) -> Iterator[tuple[int,
         at = end
 
 
+#: Bytes hashed at once, so that the numbers worked on stay in the processor's cache.
+_AT_ONCE = 1 << 17
+#: The base's inverse modulo 2**64.
+_INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
+_TABLES: list[np.ndarray] = []
+
+
+def _both_powers(n: int) -> list[np.ndarray]:
+    """The first powers, ``n`` at least, of the base and of its inverse."""
+    if n > _AT_ONCE:
+        return [powers(n), powers(n, _INVERSE)]
+    if not _TABLES:
+        _TABLES.extend([powers(_AT_ONCE), powers(_AT_ONCE, _INVERSE)])
+    return _TABLES
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
     """One hash for the bytes of each span; spans lie in order, do not overlap and are not empty."""
-    if not len(starts):
-        return np.empty(0, np.uint64)
-    lengths = ends - starts
-    # The bytes of all spans in a row, without what lies between them.
-    first = np.cumsum(lengths) - lengths
-    at = np.arange(int(lengths.sum())) - np.repeat(first, lengths)
-    values = np.roll(CODES, seed)[data[at + np.repeat(starts, lengths)]] * powers(int(lengths.max()))[at]
-    return mixed(np.add.reduceat(values, first) + np.uint64(seed))
+    out, codes, at = np.empty(len(starts), np.uint64), np.roll(CODES, seed), 0
+    while at < len(starts):
+        low = int(starts[at])
+        end = max(at + 1, int(np.searchsorted(ends, low + _AT_ONCE, "right")))
+        high = int(ends[end - 1])
+        up, down = _both_powers(high - low)
+        sums = np.zeros(high - low + 1, np.uint64)
+        np.cumsum(codes[data[low:high]] * up[: high - low], out=sums[1:])
+        # Sums count powers from the first byte; the inverse makes each span's begin at its own.
+        first = starts[at:end] - low
+        out[at:end] = (sums[ends[at:end] - low] - sums[first]) * down[first]
+        at = end
+    return mixed(out + np.uint64(seed))
 
 
 class Words:
