@@ -1,10 +1,11 @@
-"""A context-mixing range coder for token ids that codes many blocks side by side.
-
-Within a block, the ids that last followed the same one and the same two ids are the order-1 and
-order-2 predictions. How often each has been right lately gives two probabilities, which are mixed
-into one for coding whether the guess holds. Any other id is coded bit by bit under adaptive order-0
-probabilities. Every block starts from an empty model, so it can be read by itself; numpy steps
-through all blocks of a segment at once.
+"""An adaptive context-mixing range coder for token ids that codes many lanes of a block side by side.
+
+A block is cut into lanes of consecutive ids. Numpy steps through all lanes at once, and they share one
+model, which learns from every id already coded in any of them. The ids that last followed the same one
+and the same two ids are the order-1 and order-2 predictions. How often each has been right lately gives
+two probabilities, mixed into one for coding whether the guess holds. Any other id is coded under order-0
+frequencies, which are counted afresh whenever the number of coded ids has doubled. Every block starts from
+an empty model and has a checksum, so it can be read by itself.
 """
 
 from __future__ import annotations
@@ -13,162 +14,171 @@ import zlib
 
 import numpy as np
 
-BLOCK = 2048
-#: Slots per block for predictions and for bit probabilities, as powers of two.
-_SEEN, _TREE = 11, 13
+#: Ids in a block, and in each of its lanes.
+BLOCK, LANE = 1 << 20, 256
+#: Slots for order-2 predictions, as a power of two.
+_PAIRS = 18
 #: Probabilities are 16-bit fractions and stay this far from 0 and 1.
 _ONE, _EDGE = 1 << 16, 64
 _U = np.uint64
-#: Bits coded between two looks at the coder's interval, which is never narrower than this when they begin.
-_AT_ONCE, _NARROW = 4, _U(1 << 44)
-_TOP, _WORD = _U(1 << 48), _U(16)
+_WORD, _LEAST = _U(32), _U(1 << 32)
 
 
 def _mixed_chances() -> np.ndarray:
     """For two probabilities in 64 steps each, the one whose log odds are the sum of theirs."""
     odds = np.log((np.arange(64) + 0.5) / (63.5 - np.arange(64)))
     chance = _ONE / (1 + np.exp(-(odds[:, None] + odds[None, :])))
-    return chance.clip(_EDGE, _ONE - _EDGE).astype(np.uint16).reshape(-1)
+    return chance.clip(_EDGE, _ONE - _EDGE).astype(np.uint64)
 
 
 _MIXED = _mixed_chances()
 
 
-class _Coder:
-    """Range coders of all blocks: an interval each, and the 16-bit words written or read so far."""
-
-    def __init__(self, lanes: int, length: int, blocks: list[bytes] | None = None):
-        self.reading = blocks is not None
-        room = max(map(len, blocks)) // 2 + 8 if self.reading else length + 16
-        self.words, self.used = np.zeros((lanes, room), np.uint16), np.zeros(lanes, np.int64)
-        self.low, self.high = np.zeros(lanes, _U), np.full(lanes, 2**64 - 1, _U)
-        self.value = np.zeros(lanes, _U)
-        if self.reading:
-            for row, block in zip(self.words, blocks):
-                row[: len(block) // 2] = np.frombuffer(block, "<u2")
-            for i in range(4):
-                self.value = (self.value << _WORD) | self.words[:, i]
-            self.used[:] = 4
-
-    def settle(self, low: np.ndarray, high: np.ndarray, value: np.ndarray, lanes: np.ndarray) -> None:
-        """Write or read the words on which an interval's ends agree, and widen the interval by them."""
-        at = np.flatnonzero(high - low < _TOP)
-        while len(at):
-            begin, end = low[at], high[at]
-            # An interval that narrows around a word boundary loses its smaller part.
-            apart = begin ^ end >= _TOP
-            if apart.any():
-                tight = apart & (end - begin < _NARROW)
-                boundary = end & ~(_TOP - _U(1))
-                upper = end - boundary >= boundary - begin
-                begin = np.where(tight & upper, boundary, begin)
-                end = np.where(tight & ~upper, boundary - _U(1), end)
-                agree = ~apart | tight
-                at, begin, end = at[agree], begin[agree], end[agree]
-            own = lanes[at]
-            used = self.used[own]
-            if self.reading:
-                value[at] = (value[at] << _WORD) | self.words[own, np.minimum(used, self.words.shape[1] - 1)]
-            else:
-                if len(used) and used.max() + 8 > self.words.shape[1]:
-                    self.words = np.concatenate([self.words, np.zeros_like(self.words)], axis=1)
-                self.words[own, used] = begin >> _U(48)
-            self.used[own] = used + 1
-            low[at] = begin = begin << _WORD
-            high[at] = end = (end << _WORD) | _U(0xFFFF)
-            at = at[end - begin < _TOP]
-
-    def blocks(self) -> list[bytes]:
-        # The lower end of each interval tells the rest.
-        tail = np.stack([(self.low >> _U(shift)) & _U(0xFFFF) for shift in (48, 32, 16, 0)], axis=1).astype("<u2")
-        return [row[:n].astype("<u2").tobytes() + end.tobytes() for row, n, end in zip(self.words, self.used, tail)]
-
-
-def _narrowed(low, high, value, chance, bits):
-    """The interval after one bit of each block, and the bits, which ``value`` tells if they are not given."""
-    middle = low + ((high - low) >> _WORD) * chance
-    if bits is None:
-        bits = value <= middle
-    return np.where(bits, low, middle + _U(1)), np.where(bits, middle, high), bits
-
-
-def _code_ids(coder: _Coder, lanes: np.ndarray, tree: np.ndarray, ids: np.ndarray | None, slots: np.ndarray, width: int):
-    """Code one id in each of some blocks, bit by bit, under the block's order-0 probabilities."""
-    node, base = np.ones(len(lanes), np.int64), lanes << _TREE
-    low, high, value = coder.low[lanes], coder.high[lanes], coder.value[lanes]
-    for bit in range(width - 1, -1, -1):
-        slot = slots.take(node) + base
-        chance = tree.take(slot)
-        bits = None if ids is None else (ids >> bit) & 1 == 1
-        low, high, bits = _narrowed(low, high, value, chance, bits)
-        # The probability moves a sixteenth of the way to what was seen.
-        tree[slot] = chance - (chance >> 4) + bits * np.uint16(_ONE // 16 - 8) + np.uint16(4)
-        node = node * 2 + bits
-        if bit % _AT_ONCE == 0:
-            coder.settle(low, high, value, lanes)
-    coder.low[lanes], coder.high[lanes], coder.value[lanes] = low, high, value
-    return node - (1 << width)
-
-
-def _run(coder: _Coder, ids: np.ndarray, width: int) -> np.ndarray:
-    """Code all blocks, the columns of ``ids``; when reading, fill them in."""
-    length, lanes = ids.shape
-    every = np.arange(lanes)
-    after = np.zeros((2, lanes << _SEEN), np.int32)
-    right = np.zeros((2, lanes << _SEEN), np.uint8)  # how often in a row a prediction has held, up to 7
-    held = np.full((2, lanes * 8), _ONE // 2, np.uint16)
-    tree = np.full(lanes << _TREE, _ONE // 2, np.uint16)
-    # The first bits have slots of their own, later ones share them by a hash.
-    node = np.arange(1 << width)
-    slots = (node ^ (node >> 9) * 2971) & ((1 << _TREE) - 1)
-    first, states = every << _SEEN, every * 8
-    last = before = np.zeros(lanes, np.int64)
-    for step in range(length):
-        places = first + (last & ((1 << _SEEN) - 1)), first + ((last * 40503 + before * 60493 >> 3) & ((1 << _SEEN) - 1))
-        streaks = right[0].take(places[0]), right[1].take(places[1])
-        seen = after[0].take(places[0]), after[1].take(places[1])
-        guess = np.where(streaks[1] > 0, seen[1], seen[0])
-        at = states + streaks[0], states + streaks[1]
-        chances = held[0].take(at[0]), held[1].take(at[1])
-        chance = _MIXED.take((chances[0] >> 10) * np.uint16(64) + (chances[1] >> 10))
-        now = None if coder.reading else ids[step].astype(np.int64)
-        low, high, holds = _narrowed(coder.low, coder.high, coder.value, chance, None if now is None else now == guess)
-        coder.settle(low, high, coder.value, every)
-        coder.low, coder.high = low, high
-        miss = np.flatnonzero(~holds)
-        found = _code_ids(coder, miss, tree, None if now is None else now[miss], slots, width)
-        now = guess.astype(np.int64)
-        now[miss] = found
+class _Model:
+    """What is known of a block's ids so far."""
+
+    def __init__(self, width: int):
+        self.width, self.bits = width, _U(width + 4)
+        self.after = np.zeros(1 << width, np.int32), np.zeros(1 << _PAIRS, np.int32)
+        # How often in a row a prediction has held, up to 7; and by that number, how often guesses held of how many.
+        self.streaks = np.zeros(1 << width, np.uint8), np.zeros(1 << _PAIRS, np.uint8)
+        self.held, self.tried = np.ones((2, 8), np.int64), np.full((2, 8), 2, np.int64)
+        self.count(np.zeros(0, np.int64), False)
+
+    def count(self, ids: np.ndarray, reading: bool) -> None:
+        """Take order-0 frequencies from ``ids``; an id that is not among them keeps a small one."""
+        size, total = 1 << self.width, 1 << int(self.bits)
+        found = np.bincount(ids.reshape(-1), minlength=size)
+        share = 1 + found * (total - size) // max(ids.size, 1)
+        share[found.argmax()] += total - share.sum()
+        self.begin = np.concatenate([[0], np.cumsum(share)]).astype(_U)
+        if reading:
+            self.slots = np.repeat(np.arange(size, dtype=np.int32), share)
+
+    def guess(self, last: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The id expected next in each lane, and the probability that it comes."""
+        self.places = last, (last * 40503 + before * 60493) & ((1 << _PAIRS) - 1)
+        self.seen = [after.take(at) for after, at in zip(self.after, self.places)]
+        self.runs = [streaks.take(at) for streaks, at in zip(self.streaks, self.places)]
+        steps = self.held * 64 // self.tried
+        chances = _MIXED[steps[0][:, None], steps[1]].reshape(-1)
+        self.state = self.runs[0] * np.uint8(8) + self.runs[1]
+        return np.where(self.runs[1] > 0, self.seen[1], self.seen[0]), chances.take(self.state)
+
+    def learn(self, ids: np.ndarray, holds: np.ndarray) -> None:
         for k in (0, 1):
-            right[k][places[k]] = np.where(seen[k] == now, np.minimum(streaks[k] + 1, 7), 0)
-            after[k][places[k]] = now
-            held[k][at[k]] = chances[k] - (chances[k] >> 4) + holds * np.uint16(_ONE // 16 - 8) + np.uint16(4)
+            self.streaks[k][self.places[k]] = np.minimum(self.runs[k] + np.uint8(1), 7) * (self.seen[k] == ids)
+            self.after[k][self.places[k]] = ids
+        tried, held = (np.bincount(s, minlength=64).reshape(8, 8) for s in (self.state, self.state[holds]))
+        self.tried += np.stack([tried.sum(1), tried.sum(0)])
+        self.held += np.stack([held.sum(1), held.sum(0)])
+
+
+def _steps(ids: np.ndarray, width: int, reading: bool):
+    """For each id of the lanes, the columns of ``ids``: its number, the model, the guesses and their probabilities.
+
+    The caller codes the id, or fills it in, and sends back which guesses held.
+    """
+    model = _Model(width)
+    last = before = np.zeros(ids.shape[1], np.int64)
+    for step in range(len(ids)):
+        if step & (step - 1) == 0:
+            model.count(ids[:step], reading)
+        guess, chance = model.guess(last, before)
+        holds = yield step, model, guess, chance
+        before, last = last, ids[step]
+        model.learn(last, holds)
+
+
+def _write(ids: np.ndarray, width: int) -> bytes:
+    """Code the lanes: their numbers of words, then all words."""
+    lanes = ids.shape[1]
+    words, used = np.zeros((lanes, 2 * LANE), np.uint64), np.zeros(lanes, np.int64)
+    low, size = np.zeros(lanes, _U), np.full(lanes, 2**64 - 1, _U)
+
+    def put(at: np.ndarray, values: np.ndarray) -> None:
+        words[at, used[at]] = values
+        used[at] += 1
+
+    steps, holds = _steps(ids, width, False), None
+    for _ in range(len(ids)):
+        step, model, guess, chance = steps.send(holds)
+        holds = guess == ids[step]
+        hit = (size >> _U(16)) * chance
+        unit = (size - hit) >> model.bits
+        begin, end = model.begin.take(ids[step]), model.begin.take(ids[step] + 1)
+        moved = low + np.where(holds, _U(0), hit + unit * begin)
+        size = np.where(holds, hit, unit * (end - begin))
+        # A sum beyond 64 bits adds one to the word before; words have room for it until the end.
+        over = np.flatnonzero(moved < low)
+        words[over, used[over] - 1] += _U(1)
+        low = moved
+        narrow = np.flatnonzero(size < _LEAST)
+        put(narrow, low[narrow] >> _WORD)
+        low[narrow] <<= _WORD
+        size[narrow] <<= _WORD
+    # The next multiple of a word's worth lies within the interval; zeros follow it.
+    last = (low >> _WORD) + (low & (_LEAST - _U(1)) > 0)
+    put(np.arange(lanes), last)
+    for i in range(int(used.max()) - 1, 0, -1):
+        words[:, i - 1] += words[:, i] >> _WORD
+    written = np.arange(words.shape[1]) < used[:, None]
+    return used.astype("<u2").tobytes() + words[written].astype("<u4").tobytes()
+
+
+def _read(block: bytes, ids: np.ndarray, width: int) -> None:
+    """Fill in the lanes from what was written."""
+    lanes = ids.shape[1]
+    used = np.frombuffer(block, "<u2", lanes).astype(np.int64)
+    # Zeros follow the words of each lane, as far as a reader may look.
+    at = np.cumsum(used + 3) - used - 3
+    words = np.zeros(int(at[-1] + used[-1]) + 3, _U)
+    words[np.arange(used.sum()) + np.repeat(3 * np.arange(lanes), used)] = np.frombuffer(block, "<u4", offset=2 * lanes)
+    value, size = words[at] << _WORD | words[at + 1], np.full(lanes, 2**64 - 1, _U)
+    at += 2
+    steps, holds = _steps(ids, width, True), None
+    for _ in range(len(ids)):
+        step, model, guess, chance = steps.send(holds)
+        hit = (size >> _U(16)) * chance
+        holds = value < hit
+        unit = (size - hit) >> model.bits
+        slot = np.where(holds, _U(0), value - hit) // unit
+        now = np.where(holds, guess, model.slots.take(slot.astype(np.int64), mode="clip"))
+        begin, end = model.begin.take(now), model.begin.take(now + 1)
+        value = value - np.where(holds, _U(0), hit + unit * begin)
+        size = np.where(holds, hit, unit * (end - begin))
+        narrow = np.flatnonzero(size < _LEAST)
+        value[narrow] = value[narrow] << _WORD | words.take(at[narrow], mode="clip")
+        size[narrow] <<= _WORD
+        at[narrow] += 1
         ids[step] = now
-        last, before = now, last
-    return ids
 
 
 def encode(ids: np.ndarray, width: int) -> tuple[list[bytes], list[int]]:
     """Code ids below ``2**width``: the bytes of each block of up to ``BLOCK`` ids, and a checksum of its ids."""
-    ids = np.asarray(ids, np.uint32)
-    if not len(ids):
-        return [], []
-    lanes = -(-len(ids) // BLOCK)
-    length = min(len(ids), BLOCK)
-    padded = np.zeros(lanes * length, np.uint32)
-    padded[: len(ids)] = ids
-    coder = _Coder(lanes, length)
-    _run(coder, np.ascontiguousarray(padded.reshape(lanes, length).T), width)
-    return coder.blocks(), [zlib.crc32(ids[i : i + BLOCK].astype("<u4").tobytes()) for i in range(0, len(ids), BLOCK)]
+    ids = np.asarray(ids, "<u4")
+    blocks, checks = [], []
+    for at in range(0, len(ids), BLOCK):
+        own = ids[at : at + BLOCK]
+        lanes = -(-len(own) // LANE)
+        padded = np.zeros(lanes * LANE, np.int64)
+        padded[: len(own)] = own
+        blocks.append(_write(np.ascontiguousarray(padded.reshape(lanes, LANE).T), width))
+        checks.append(zlib.crc32(own))
+    return blocks, checks
 
 
 def decode(blocks: list[bytes], checks: list[int], n: int, width: int) -> np.ndarray:
     """The ``n`` ids of consecutive blocks, of which only the last may be short; raises if any is damaged."""
-    if not n:
-        return np.zeros(0, np.uint32)
-    ids = np.zeros((min(n, BLOCK), len(blocks)), np.uint32)
-    ids = _run(_Coder(len(blocks), 0, blocks), ids, width).T.reshape(-1)[:n]
-    for i, check in enumerate(checks):
-        if zlib.crc32(ids[i * BLOCK : (i + 1) * BLOCK].astype("<u4").tobytes()) != check:
+    out = np.zeros(n, "<u4")
+    for i, (block, check) in enumerate(zip(blocks, checks, strict=True)):
+        own = out[i * BLOCK : (i + 1) * BLOCK]
+        lanes = -(-len(own) // LANE)
+        ids = np.zeros((LANE, lanes), np.int64)
+        whole = len(block) >= 2 * lanes and 2 * lanes + 4 * int(np.frombuffer(block, "<u2", lanes).sum()) == len(block)
+        if whole:
+            _read(block, ids, width)
+            own[:] = ids.T.reshape(-1)[: len(own)]
+        if not whole or zlib.crc32(own) != check:
             raise ValueError(f"block {i} of the segment is damaged")
-    return ids
+    return out

@@ -8,29 +8,41 @@ with a checksum, so any segment can be read without the others.
 from __future__ import annotations
 
 import os
+import re
+import string
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formweave.llm.tables import read
 from formweave.llm.token_coder import decode, encode
+from formweave.llm.words import IN_WORD, LOWER, slices, text_bytes
 from formweave.session import new_run_dir
 
-SEGMENTS = "part int, segment int, width int, doc_ids array<long>, lengths array<long>, checks array<long>, blocks array<binary>"
+SEGMENTS = "part int, before long, width int, doc_ids array<long>, lengths array<long>, checks array<long>, blocks array<binary>"
 TOKENS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 #: Ids after which a segment ends, at the end of a document.
 SEGMENT_IDS = 4_000_000
-#: Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 300_000
+#: Words whose ids a Python process remembers before it starts afresh.
+REMEMBERED = 600_000
+#: ASCII letters are 2 and other ASCII characters 3, so that only these two differ by one bit; apostrophes may
+#: belong to letters, so they count with characters beyond ASCII, which are never cut off.
+KIND = np.array([0 if c > 127 or c == 39 else 2 if chr(c).isalpha() else 3 for c in range(256)], np.uint8)
 
 
 class WordTokenizer:
-    """Ids of texts by way of their space-separated words, which repeat; for tokenizers that drop white space."""
+    """Ids of texts by way of their words, which repeat.
+
+    Texts are cut at white space and between ASCII letters and other ASCII characters, if the tokenizer
+    treats what lies on both sides alike together and apart; else each text is encoded whole.
+    """
 
     def __init__(self, file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
@@ -38,19 +50,84 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(file)
         self.width = max(self.tokenizer.get_vocab_size() - 1, 1).bit_length()
-        self.known: dict[str, np.ndarray] = {}
-
-    def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        marks = [chr(c) for c in range(33, 127) if not chr(c).isalpha() and chr(c) != "'"]
+        cuts = [["ab", mark, "cd"] for mark in marks]
+        together = self.whole([*map("".join, cuts), " ab\t\n cd "])
+        self.cuts = together == [sum(self.whole(parts), []) for parts in [*cuts, ["ab", "cd"]]]
+        letters = [*string.ascii_lowercase, string.ascii_lowercase]
+        self.folds = self.whole(letters) == self.whole([x.upper() for x in letters])
+        # The vocabulary's own words tell whether plain letters reach the model as they are.
+        known = [w for w in map(re.compile("[a-z]+").match, self.tokenizer.get_vocab()) if w][:1000]
+        known = [a[0] + b[0] for a, b in zip(known, reversed(known))]
+        self.direct = self.whole(known) == list(map(self.plain, known))
+        self.forget()
+
+    def whole(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+    def plain(self, word: str) -> list[int]:
+        return [token.id for token in self.tokenizer.model.tokenize(word)]
+
+    def forget(self) -> None:
+        #: The number of each known word, and where its ids begin among those of all known words.
+        self.known: dict[str, int] = {}
+        self.begins, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+
+    def learn(self, words: list[str]) -> None:
+        direct = [self.direct and w.isascii() and w.isalpha() and w.islower() for w in words]
+        others = iter(self.whole([w for w, d in zip(words, direct) if not d]))
+        ids = [self.plain(w) if d else next(others) for w, d in zip(words, direct)]
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.begins = np.concatenate([self.begins, self.begins[-1] + np.cumsum([len(i) for i in ids], dtype=np.int64)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
+
+    def words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts in a row, and the range of them that each text has."""
+        data, offsets = text_bytes(texts)
+        if self.folds:
+            data = LOWER[data]
+        kind, inside = KIND[data], IN_WORD[data]
+        begins = np.ones(len(data), bool)
+        # Neighbours are kept together unless one is a letter and the other is another ASCII character.
+        begins[1:] = (kind[1:] ^ kind[:-1] == 1) | ~inside[:-1]
+        begins[offsets[:-1][offsets[:-1] < len(data)]] = True
+        starts = np.flatnonzero(begins[inside])
+        kept = np.concatenate([[0], np.cumsum(inside)])[offsets]
+        ends = pa.py_buffer(np.append(starts, kept[-1]).astype(np.int32))
+        return pa.StringArray.from_buffers(len(starts), ends, pa.py_buffer(data[inside])), np.searchsorted(starts, kept)
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text followed by ``end_id``, and the number of each text's ids."""
-        words = [t.split(" ") for t in texts]
+        if not self.cuts or any(pc.any(pc.match_substring(texts, s)).as_py() for s in self.special):
+            ids = [[*i, end_id] for i in self.whole(texts.to_pylist())]
+            return np.fromiter(chain.from_iterable(ids), np.uint32), np.array([len(i) for i in ids], np.int64)
+        words, bounds = self.words(texts)
+        distinct = words.dictionary_encode()
+        names = distinct.dictionary.to_pylist()
         if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = list(set(chain.from_iterable(words)) - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, np.uint32)
-        end, get = np.array([end_id], np.uint32), self.known.__getitem__
-        ids = [np.concatenate([*map(get, w), end]) for w in words]
-        return np.concatenate([*ids, end[:0]]), np.array([len(i) for i in ids], np.int64)
+            self.forget()
+        numbers = list(map(self.known.get, names))
+        if new := [name for name, number in zip(names, numbers) if number is None]:
+            self.learn(new)
+            numbers = list(map(self.known.get, names))
+        number = np.array(numbers, np.int64)[distinct.indices.to_numpy()]
+        begins = self.begins[number]
+        lengths = self.begins[number + 1] - begins
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        at = np.arange(ends[-1]) + np.repeat(begins - ends[:-1], lengths)
+        sizes = np.diff(ends[bounds]) + 1
+        out = np.full(int(ends[-1]) + len(texts), end_id, np.uint32)
+        own = np.ones(len(out), bool)
+        own[np.cumsum(sizes) - 1] = False
+        out[own] = self.ids[at]
+        return out, sizes
+
+
+@lru_cache(maxsize=1)
+def tokenizer_of(file: str) -> WordTokenizer:
+    """The process's tokenizer, which knows the words of earlier tasks."""
+    return WordTokenizer(file)
 
 
 def write_tokens(
@@ -64,25 +141,26 @@ def write_tokens(
     """
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_file)
-        doc_ids, lengths, ids, number, part = [], [], [], 0, 0
+        tokenizer = tokenizer_of(tokenizer_file)
+        doc_ids, lengths, ids, before, part = [], [], [], 0, 0
 
         def segment() -> pa.RecordBatch:
             blocks, checks = encode(np.concatenate(ids), tokenizer.width)
-            values = [part, number, tokenizer.width, doc_ids, np.concatenate(lengths).tolist(), checks, blocks]
+            sizes = np.concatenate(lengths)
+            values = [part, before, tokenizer.width, pa.concat_arrays(doc_ids), sizes, checks, blocks]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, _TYPES)], _NAMES)
 
-        for whole in batches:
-            for at in range(0, whole.num_rows, 200):
-                batch = whole.slice(at, 200)
+        for batch in batches:
+            for at, texts in slices(batch.column(2)):
                 part = batch.column(0)[0].as_py()
-                found, sizes = tokenizer.encode(batch.column(2).to_pylist(), end_id)
-                doc_ids += batch.column(1).to_pylist()
+                found, sizes = tokenizer.encode(texts, end_id)
+                doc_ids.append(batch.column(1).slice(at, len(texts)))
                 lengths.append(sizes)
                 ids.append(found)
                 if sum(map(len, ids)) >= SEGMENT_IDS:
                     yield segment()
-                    doc_ids, lengths, ids, number = [], [], [], number + 1
+                    before += sum(map(len, ids))
+                    doc_ids, lengths, ids = [], [], []
         if doc_ids:
             yield segment()
 
@@ -99,12 +177,7 @@ def write_tokens(
 
 
 _NAMES = [field.split()[0] for field in SEGMENTS.split(", ")]
-_TYPES = [pa.int32()] * 3 + [pa.list_(pa.int64())] * 3 + [pa.list_(pa.binary())]
-
-
-def segment_ids(segment: dict) -> np.ndarray:
-    """All ids of a segment, given as a row of a token table."""
-    return decode(segment["blocks"], segment["checks"], sum(segment["lengths"]), segment["width"])
+_TYPES = [pa.int32(), pa.int64(), pa.int32()] + [pa.list_(pa.int64())] * 3 + [pa.list_(pa.binary())]
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -114,22 +187,25 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     32-bit little-endian integers. A damaged block fails the read.
     """
     table = spark.read.schema(SEGMENTS).parquet(path)
-    # One row per segment, so its order is cheap to sum along.
-    sizes = table.select("part", "segment", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b).alias("n"))
-    before = Window.orderBy("part", "segment").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("part", "segment", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    return table.join(F.broadcast(starts), ["part", "segment"]).select("start", *_NAMES[2:]).mapInArrow(_describe, TOKENS)
+    # Segments know how many ids of their part come before them, so only the parts are summed up in order.
+    ids = F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b)
+    parts = table.groupBy("part").agg(F.sum(ids).alias("n"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    found = table.join(parts, "part").select((F.col("start") + F.col("before")).alias("start"), *_NAMES[2:])
+    return found.mapInArrow(_describe, TOKENS)
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(batch.num_rows):
-            segment = batch.slice(i, 1).to_pylist()[0]
-            ids = segment_ids(segment).astype("<u4")
-            lengths = np.array(segment["lengths"], np.int64)
+            segment = {name: column[i] for name, column in zip(batch.schema.names, batch.columns)}
+            lengths = segment["lengths"].values.to_numpy()
+            blocks, checks = segment["blocks"].as_py(), segment["checks"].as_py()
+            ids = decode(blocks, checks, int(lengths.sum()), segment["width"].as_py())
             ends = np.cumsum(lengths)
-            checks = [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(ends - lengths, ends)]
-            columns = [pa.array(segment["doc_ids"], pa.int64()), pa.array(segment["start"] + ends - lengths)]
+            checks = [zlib.crc32(ids[a:b]) for a, b in zip(ends - lengths, ends)]
+            columns = [segment["doc_ids"].values, pa.array(segment["start"].as_py() + ends - lengths)]
             columns += [pa.array(lengths), pa.array(checks, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
 

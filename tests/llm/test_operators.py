@@ -243,13 +243,37 @@ def test_token_coder_round_trip():
     from formweave.llm.token_coder import decode, encode
 
     rng = np.random.default_rng(3)
-    for n, most in ((0, 2), (1, 65536), (2049, 9), (7000, 65536), (9000, 1)):
-        ids = rng.integers(0, most, n)
-        blocks, checks = encode(ids, 16)
-        assert (decode(blocks, checks, n, 16) == ids).all()
-    damaged = [blocks[0][:1] + b"\x77\x01" + blocks[0][3:], *blocks[1:]]
-    with pytest.raises(ValueError):
-        decode(damaged, checks, n, 16)
+    for n, most, width in ((0, 2, 16), (1, 65536, 16), (2049, 9, 4), (7000, 65536, 16), (9000, 1, 16), (9000, 1 << 20, 20), ((1 << 20) + 5, 700, 10)):
+        ids = rng.integers(0, most, n) // rng.integers(1, 50, n)  # small ids come more often
+        blocks, checks = encode(ids, width)
+        assert (decode(blocks, checks, n, width) == ids).all()
+    middle = len(blocks[0]) // 2
+    for damaged in (blocks[0][:middle] + b"\x77\x01" + blocks[0][middle + 2 :], b"\x77\x01" + blocks[0][2:], b""):
+        with pytest.raises(ValueError):
+            decode([damaged, blocks[1]], checks, n, width)
+
+
+def test_repeated_passages_cost_little():
+    import numpy as np
+
+    from formweave.llm.token_coder import encode
+
+    ids = np.random.default_rng(4).integers(0, 40_000, 300)
+    once, often = (sum(map(len, encode(np.tile(ids, n), 16)[0])) for n in (1, 500))
+    assert often < 25 * once
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the tokenizer files")
+def test_words_have_the_ids_that_whole_texts_give_them():
+    from formweave.llm.token_files import WordTokenizer
+
+    tokenizer = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Made-up texts with apostrophes, marks, digits, other scripts and the names of special tokens.
+    texts = ["it's 9's,'s o'ne ''t I'LL we'll-'re", "\u00e1 e\u0301.x x\u0301,y", "a b \x1c c\x85d \x00e \x0b", "\u0130STANBUL \u03a3\u0391\u03a3. \ufb01", "", " \n"]
+    for column in (texts, [*texts, "x<|endoftext|> a"]):
+        ids, sizes = tokenizer.encode(pa.array(column), 1)
+        want = [[*tokenizer.tokenizer.encode(t, add_special_tokens=False).ids, 1] for t in column]
+        assert ids.tolist() == sum(want, []) and sizes.tolist() == [len(w) for w in want]
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the tokenizer files")
