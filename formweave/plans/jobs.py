@@ -18,8 +18,10 @@ from formweave.operators import positional as P
 from formweave.operators import reports as R
 from formweave.operators import routing as RT
 from formweave.operators import tables as T
+from formweave.operators.labels import unknown_labels
 from formweave.operators.records import drop_failed, limit_documents, pivot_records
 from formweave.plans import extract as X
+from formweave.plans import history as H
 from formweave.plans import standalone as S
 from formweave.plans import store as ST
 from formweave.schema import (
@@ -36,6 +38,7 @@ from formweave.schema import (
     TEXT_FORM,
 )
 from formweave.session import new_run_dir
+from formweave.sources.deliveries import delivered_tables
 from formweave.sources.docx import decode_docx, decode_documents, docx_decoder, load_docx_tables
 from formweave.sources.pages import first_pages
 from formweave.sources.scan import scan_documents
@@ -519,3 +522,31 @@ def processing_status_job(spark: SparkSession, folder: str) -> DataFrame:
     """One status row per scanned document: processed, or the decode error message."""
     c, rules = _setup(spark, folder)
     return R.processing_status(X.extract_all(_stored_docs(spark, c), rules))
+
+
+# Deliveries
+
+
+def docx_cell_grid_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The tables of every delivered DOCX file by grid position, so that merged cells shift nothing."""
+    return delivered_tables(Corpus(spark, folder).deliveries)
+
+
+def request_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every delivered request, with its validity times and what changed."""
+    c, rules = _setup(spark, folder)
+    return _saved(H.request_history(c.deliveries, rules, new_run_dir(spark, "docs")), spark, "request_history")
+
+
+def distinct_requests_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every different request once, with the number of its copies and of the names they were sent under."""
+    c, rules = _setup(spark, folder)
+    records = drop_failed(X.extract_all(_stored_docs(spark, c), rules))
+    return _saved(H.distinct_requests(records), spark, "distinct_requests")
+
+
+def unknown_labels_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Row labels of submitted forms that no keyword recognises, with how often they occur."""
+    c = Corpus(spark, folder)
+    docx = load_docx_tables(_scanned(c), new_run_dir(spark, "docx_tables"))
+    return unknown_labels(docx.unionByName(_first_pages(c)), c.keyword_rules)

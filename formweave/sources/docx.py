@@ -59,9 +59,12 @@ def _paragraph_text(paragraph: ET.Element) -> str:
     return "".join(parts)
 
 
-def docx_tables(content: bytes) -> Grid:
+def docx_tables(content: bytes, by_column: bool = False) -> Grid:
     """The top-level tables of a DOCX package as rows of cell texts; raises on an unreadable package.
 
+    Rows list their cells as stored or, ``by_column``, one text for each grid column that they cover,
+    so that merged cells do not shift those behind them.
+
     The main part is parsed as a stream, and each block of the body is released once it is read, so
     memory follows the largest table and not the whole document.
     """
@@ -77,18 +80,51 @@ def docx_tables(content: bytes) -> Grid:
             open_elements.pop()
             if len(open_elements) == 2 and open_elements[1].tag == W + "body":
                 if element.tag == W + "tbl":
-                    grid.append(_table_rows(element))
+                    grid.append(_column_rows(element) if by_column else _table_rows(element))
                 open_elements[1].remove(element)
     if not has_body:
         raise ValueError("main document part has no body")
     return grid
 
 
+def _cell_text(cell: ET.Element) -> str:
+    return "\n".join(_paragraph_text(p) for p in cell.findall(W + "p"))
+
+
 def _table_rows(table: ET.Element) -> list[list[str]]:
-    return [
-        ["\n".join(_paragraph_text(p) for p in cell.findall(W + "p")) for cell in row.findall(W + "tc")]
-        for row in table.findall(W + "tr")
-    ]
+    return [[_cell_text(cell) for cell in row.findall(W + "tc")] for row in table.findall(W + "tr")]
+
+
+def _count(element: ET.Element, property_path: str, least: int) -> int:
+    """A number among the properties of a row or cell; ``least`` if it is absent, lower or not a number."""
+    found = element.find(property_path)
+    text = "" if found is None else found.get(W + "val", "")
+    return max(int(text), least) if text.isdecimal() else least
+
+
+def _column_rows(table: ET.Element) -> list[list[str]]:
+    """Rows with a text for each grid column they cover.
+
+    A cell that continues a vertical merge has the text of the cell where the merge starts. One
+    without such a cell above it at the same column stands for itself.
+    """
+    rows: list[list[str]] = []
+    merges: dict[int, str] = {}  # texts of the merges open in the row above, by grid column
+    for row in table.findall(W + "tr"):
+        texts: list[str] = []
+        column = _count(row, f"{W}trPr/{W}gridBefore", 0)
+        above, merges = merges, {}
+        for cell in row.findall(W + "tc"):
+            text, merge = _cell_text(cell), cell.find(f"{W}tcPr/{W}vMerge")
+            if merge is not None:
+                if merge.get(W + "val", "continue") == "continue":
+                    text = above.get(column, text)
+                merges[column] = text
+            span = _count(cell, f"{W}tcPr/{W}gridSpan", 1)
+            texts += [text] * span
+            column += span
+        rows.append(texts)
+    return rows
 
 
 def docx_decoder(content: bytes) -> Decoded:
@@ -96,6 +132,11 @@ def docx_decoder(content: bytes) -> Decoded:
     return None, None, docx_tables(content)
 
 
+def docx_grid_decoder(content: bytes) -> Decoded:
+    """Like :func:`docx_decoder`, with the texts of each row by grid column."""
+    return None, None, docx_tables(content, by_column=True)
+
+
 _ARROW_SCHEMA = pa.schema(
     [
         ("path", pa.string()),
@@ -176,10 +217,10 @@ def _decoded(files: DataFrame, decoders: dict[str, Callable[[bytes], Decoded]],
     return inputs.mapInArrow(decode, DOCS_SCHEMA)
 
 
-def decode_docx(files: DataFrame) -> DataFrame:
+def decode_docx(files: DataFrame, decoder: Callable[[bytes], Decoded] = docx_decoder) -> DataFrame:
     """Decode the DOCX rows of a scanned corpus into cell grids (lazily, without storing)."""
     docx = files.filter(F.col("format") == "docx")
-    return _decoded(docx, {"docx": docx_decoder})
+    return _decoded(docx, {"docx": decoder})
 
 
 def load_docx_tables(files: DataFrame, location: str) -> DataFrame:

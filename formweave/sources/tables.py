@@ -48,6 +48,10 @@ class Corpus:
     def pages(self) -> DataFrame:
         return self.table("form_pages")
 
+    @property
+    def deliveries(self) -> DataFrame:
+        return self.table("file_deliveries")
+
     @property
     def record_store(self) -> DataFrame:
         return self.table("record_store")
