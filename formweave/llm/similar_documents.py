@@ -12,6 +12,7 @@ compared exactly, in tiles of bounded size, and each tile returns its classes in
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -32,8 +33,9 @@ FREQUENT = 32
 KNOWN_FREQUENT = 1_000_000
 #: The most shared shingles that a prefix may ask for, and the candidates from which it asks for more.
 MOST_SHARED, DEAR = 4, (20, 100, 500)
-#: Share of all shingles, by hash, that are counted: those that can come first in a document.
-COUNTED = 0.25
+#: Shingles with hashes below this, a quarter, are counted for all documents: those that mostly come first.
+#: Others are counted for the documents in which they come first because many of their shingles are frequent.
+COUNTED_BELOW = np.uint64(2**62)
 TILE = 1000
 #: Bits of the map by which tasks tell documents that may be in a family; a wrong yes costs only time.
 MAP_BITS = 1 << 23
@@ -51,38 +53,68 @@ def _digest(own: np.ndarray) -> bytes:
     return np.array(sums, np.uint64).tobytes()
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From texts to the shingles counted and the number of texts that have them."""
-    most = np.uint64(COUNTED * 2**64)
-    for batch in batches:
-        for _, texts in slices(batch.column(0)):
-            own = [s[: np.searchsorted(s, most)] for s in _sets(texts)]
-            shingles, n = np.unique(np.concatenate(own), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(n)], ["shingle", "n"])
+@dataclass
+class Frequent:
+    """Frequent shingles in the order of their hashes, and the number of texts that have each."""
 
+    shingles: np.ndarray
+    n: np.ndarray
 
-def _prefixes(frequent: np.ndarray, rank: np.ndarray):
-    """From doc_id and text to the size and digest of the text's set, and the shingles that come first in it.
+    @classmethod
+    def of(cls, counts: DataFrame) -> Frequent:
+        """The most frequent of ``counts``, which has columns shingle and n."""
+        found = counts.filter(F.col("n") > FREQUENT).orderBy(F.desc("n"), "shingle").limit(KNOWN_FREQUENT).toPandas()
+        shingles = found["shingle"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(shingles)
+        return cls(shingles[order], found["n"].to_numpy(np.int64)[order])
 
-    A prefix begins with shingles that were counted and are not among the frequent, ``rare`` of them;
-    then come those that were not counted, and the frequent ones last.
-    """
+    def with_(self, other: Frequent) -> Frequent:
+        """Both together; the hashes of ``other`` are all higher."""
+        return Frequent(np.concatenate([self.shingles, other.shingles]), np.concatenate([self.n, other.n]))
+
+    def first(self, own: np.ndarray) -> tuple[np.ndarray, int]:
+        """The prefix of a set, and how many of its shingles were counted for all texts and are not frequent.
 
-    def first(own: np.ndarray) -> tuple[np.ndarray, int]:
+        After those come the ones that were not counted for all texts, and the frequent ones last.
+        """
         least = -(-len(own) * SIMILAR // 100)
         length = min(len(own), len(own) - least + MOST_SHARED)
-        at = np.searchsorted(frequent, own).clip(0, max(len(frequent) - 1, 0))
-        known = frequent[at] == own if len(frequent) else np.zeros(len(own), bool)
+        at = np.searchsorted(self.shingles, own).clip(0, max(len(self.shingles) - 1, 0))
+        known = self.shingles[at] == own if len(self.shingles) else np.zeros(len(own), bool)
         others = own[~known][:length]
-        last = own[known][np.argsort(rank[at[known]], kind="stable")]
-        rare = int(np.searchsorted(others, np.uint64(COUNTED * 2**64)))
-        return np.concatenate([others, last])[:length], rare
+        last = own[known][np.argsort(self.n[at[known]], kind="stable")]
+        return np.concatenate([others, last])[:length], int(np.searchsorted(others, COUNTED_BELOW))
+
+
+def _count(frequent: Frequent | None):
+    """From texts to shingles and the number of texts that have them.
+
+    At first these are the shingles with the lowest hashes, of all texts. Given the frequent ones among
+    them, they are all other shingles of those texts whose prefix holds any other.
+    """
+
+    def rest(own: np.ndarray) -> np.ndarray:
+        prefix, counted = frequent.first(own)
+        return own[np.searchsorted(own, COUNTED_BELOW) :] if counted < len(prefix) else own[:0]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in slices(batch.column(0)):
+                own = [rest(s) if frequent else s[: np.searchsorted(s, COUNTED_BELOW)] for s in _sets(texts)]
+                shingles, n = np.unique(np.concatenate(own), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(n)], ["shingle", "n"])
+
+    return count
+
+
+def _prefixes(frequent: Frequent):
+    """From doc_id and text to the size and digest of the text's set, and the shingles that come first in it."""
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, texts in slices(batch.column(1)):
                 sets = _sets(texts)
-                firsts = [first(s) for s in sets]
+                firsts = [frequent.first(s) for s in sets]
                 columns = [
                     batch.column(0).slice(at, len(texts)),
                     pa.array([len(s) for s in sets], pa.int64()),
@@ -148,6 +180,16 @@ def _classes(tile: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": nodes, "b": nodes[least]})
 
 
+def prefixes(docs: DataFrame) -> DataFrame:
+    """``doc_id, n, digest, rare, prefix`` of every document, see :meth:`Frequent.first`."""
+    frequent = None
+    for _ in range(2):
+        counts = docs.select("text").mapInArrow(_count(frequent), "shingle long, n long")
+        found = Frequent.of(counts.groupBy("shingle").agg(F.sum("n").alias("n")))
+        frequent = found if frequent is None else frequent.with_(found)
+    return docs.mapInArrow(_prefixes(frequent), "doc_id long, n long, digest binary, rare long, prefix array<long>")
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row: its set's size and the smallest identifier it is linked to.
 
@@ -158,17 +200,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     gives an empty result.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    counts = docs.select("text").mapInArrow(_count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    frequent = counts.filter(F.col("n") > FREQUENT).orderBy(F.desc("n"), "shingle").limit(KNOWN_FREQUENT).toPandas()
-    shingles = frequent["shingle"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(shingles)
-    described = stored(
-        docs.mapInArrow(
-            _prefixes(shingles[order], frequent["n"].to_numpy(np.int64)[order]),
-            "doc_id long, n long, digest binary, rare long, prefix array<long>",
-        ),
-        "prefixes",
-    )
+    described = stored(prefixes(docs), "prefixes")
     filled = described.filter("digest is not null and doc_id is not null")
     # One struct, so that all uses of the prefixes read the same shuffle.
     own = F.first(F.struct("n", "rare", "prefix")).alias("own")
