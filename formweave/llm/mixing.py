@@ -10,6 +10,8 @@ its tape. Every stretch of the mix therefore has nearly the wanted shares.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,9 +19,11 @@ from pyspark.sql import functions as F
 from formweave.llm.tables import read, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-GOLDEN = 0.6180339887498949
-#: Cells of the unit interval by which slots find their source.
-CELLS = 1024
+#: The unit interval as whole numbers, and the golden ratio's fraction of it.
+UNIT = 1 << 62
+GOLDEN = (isqrt(5 * UNIT * UNIT) - UNIT) // 2
+#: Slots find their source by the highest bits of their point, 1,024 cells of the interval.
+CELL_BITS = 52
 
 
 @dataclass
@@ -34,6 +38,16 @@ class Mix:
         words = self.pieces.groupBy("row_no").agg(F.sum("n_words").alias("taken"))
         return self.documents.join(words, "row_no", "left").fillna({"taken": 0})
 
+    def copies(self) -> DataFrame:
+        """``row_no, slot`` of each whole copy of a document: the slot of the mix in which it begins.
+
+        A document that the mix leaves in the middle counts if at least half of it is taken.
+        """
+        number = Window.partitionBy("row_no").orderBy("slot")
+        begins = self.pieces.filter("from_word = 0").select("row_no", "slot", F.row_number().over(number).alias("copy"))
+        wanted = self.taken().select("row_no", F.round(F.col("taken") / F.greatest("size", F.lit(1))).alias("copies"))
+        return begins.join(wanted, "row_no").filter("copy <= copies").select("row_no", "slot")
+
 
 def targets(sources: DataFrame, total: Column, most_repeats: float) -> DataFrame:
     """Share ``total`` words by weight; no source gets over ``most_repeats`` times its size.
@@ -107,23 +121,29 @@ def mix_sources(
     return Mix(documents.select(columns), pieces.select("slot", "row_no", "doc_id", "from_word", "n_words"))
 
 
+def point(slot: Column) -> Column:
+    """The golden-ratio point of a slot: a whole number below ``UNIT``, exact for any number of slots."""
+    return (slot.cast("decimal(19, 0)") * F.lit(Decimal(GOLDEN)) % F.lit(Decimal(UNIT))).cast("long")
+
+
 def _schedule(sources: DataFrame) -> DataFrame:
     """``source_no, rank, slot``: which slot of the mix takes the ``rank``-th block of each source's tape."""
     n = sources.agg(F.sum("slots")).first()[0] or 0
     up_to = F.sum("slots").over(Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, 0))
-    cells = F.sequence(F.floor(F.col("low") * CELLS), F.floor(F.col("high") * CELLS))
+    cells = F.sequence(F.shiftright("low", CELL_BITS), F.shiftright("high", CELL_BITS))
+    bound = lambda slots: F.expr(f"cast({slots} as decimal(19, 0)) * {UNIT} div {max(n, 1)}")
     shares = (
         sources.withColumn("up_to", up_to)
         .filter("slots > 0")
-        .withColumn("low", (F.col("up_to") - F.col("slots")) / F.lit(max(n, 1)))
-        .withColumn("high", F.col("up_to") / F.lit(max(n, 1)))
+        .withColumn("low", bound("up_to - slots"))
+        .withColumn("high", bound("up_to"))
         .select("source_no", "slots", "low", "high", F.explode(cells).alias("cell"))
     )
-    # Twice the slots that are needed: then every source gets all of its own, and the surplus is left out.
+    # With twice the slots that are needed, no gap between points is as wide as one slot's share, so every
+    # source gets all of its own; the surplus is left out.
     spark = sources.sparkSession
-    point = F.col("slot") * F.lit(GOLDEN)
     slots = spark.range(2 * n + 64 if n else 0).select(F.col("id").alias("slot"))
-    slots = slots.withColumn("point", point - F.floor(point)).withColumn("cell", F.floor(F.col("point") * CELLS))
+    slots = slots.withColumn("point", point(F.col("slot"))).withColumn("cell", F.shiftright("point", CELL_BITS))
     dealt = slots.join(shares, "cell").filter("point >= low and point < high").select("source_no", "slots", "slot")
     # Ranks come from counts of runs of slots and ranks within a run, as one source may have most slots.
     run = max(int((2 * n + 64) ** 0.5), 1)
