@@ -10,6 +10,7 @@ neighbouring lines as long as they agree.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,7 @@ from formweave.llm.words import Words, mixed, slices, span_hashes
 
 #: A passage of so many words may be removed even if it is a single line.
 LONG = 50
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
 CHUNKS = "key struct<doc_id: long, text_hash: long>, first int, last int, high long, low long"
 
 
@@ -65,6 +67,11 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, ["key", "first", "last", "high", "low"])
 
 
+def _removable(lines: list[str]) -> bool:
+    """Whether a repeated passage goes: three lines that are not empty, or as many words as a long line has."""
+    return sum(map(bool, lines)) >= 3 or sum(len(WORD.findall(line)) for line in lines) >= LONG
+
+
 def _without(text: str, cuts: list[dict]) -> tuple[str, int]:
     """``text`` without the lines that agree with the kept copies, and the number of lines removed.
 
@@ -82,7 +89,8 @@ def _without(text: str, cuts: list[dict]) -> tuple[str, int]:
         after = np.searchsorted(differ, first)
         whole = differ[after] > np.array([c["last"] for c in cut["chunks"]])  # else two texts with one digest
         for i in np.unique(after[whole]):
-            gone[differ[i - 1] + 1 : differ[i]] = True
+            passage = slice(differ[i - 1] + 1, differ[i])
+            gone[passage] |= _removable(lines[passage])
     return "\n".join(line for line, out in zip(lines, gone) if not out), int(gone.sum())
 
 
@@ -102,8 +110,6 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Remove repeated passages of three or more lines that are not empty, or of at least 50 words in fewer.
 
-    Some repeated pairs of shorter lines go as well.
-
     The occurrence with the smallest identifier, and in it the first, stays. Returns one row per
     input row: ``doc_id, text, lines_removed``. Neighbouring lines are compared up to ``context``
     lines away from a repeated chunk. Repeated rows count as one document; null and empty texts come
