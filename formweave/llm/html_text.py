@@ -28,13 +28,30 @@ ASIDE_NAMES = frozenset(
     "pagination pager toolbar hidden".split()
 )
 ARTICLE_TAGS = frozenset(["article", "main"])
+#: Elements beside the article that some pages put around everything.
+WRAPPING_TAGS = frozenset(["form"])
+#: Tasks over which the pages of one host are spread.
+DEALS = 32
+#: Child lists with more pairs than this are matched by order within each kind.
+MOST_PAIRS = 10_000
+
+
+#: Beginnings of class names that tell what stands in an element or beside it, not what it is.
+ABOUT = frozenset("has with no without is show hide".split())
 
 
 def beside(node: Node, in_article: bool) -> bool:
-    """Whether a node is something other than the article's text."""
-    if node.tag in ASIDE_TAGS or node.names & ASIDE_NAMES:
-        return node.tag not in ("html", "body")
-    return not in_article and (node.tag == "header" or "header" in node.names) and node.tag not in ("html", "body")
+    """Whether a node is something other than the article's text.
+
+    What holds the page's main heading or its main element isn't, whatever its class.
+    """
+    if node.tag in ("html", "body"):
+        return False
+    if node.tag in ASIDE_TAGS - WRAPPING_TAGS:
+        return True
+    if node.tag in WRAPPING_TAGS or any(ASIDE_NAMES.intersection(n) and n[0] not in ABOUT for n in node.names):
+        return not node.holds_heading
+    return not in_article and (node.tag == "header" or ("header",) in node.names)
 
 
 def text_of(node: Node, in_article: bool = True) -> str:
@@ -86,7 +103,16 @@ def skeleton(node: Node, in_article: bool = False) -> Slot:
 
 
 def align(a: list[Slot], b: list[Slot]) -> tuple[int, list[tuple[Slot, Slot]]]:
-    """Simple tree matching of two child lists: the most nodes that match in order, and the matching children."""
+    """Simple tree matching of two child lists: the most nodes that match in order, and the matching children.
+
+    In very long lists, the ``i``-th child of a kind matches the ``i``-th of that kind.
+    """
+    if len(a) * len(b) > MOST_PAIRS:
+        waiting: dict[str, list[Slot]] = {}
+        for slot in reversed(b):
+            waiting.setdefault(slot.symbol, []).append(slot)
+        pairs = [(slot, waiting[slot.symbol].pop()) for slot in a if waiting.get(slot.symbol)]
+        return sum(1 + align(x.children, y.children)[0] for x, y in pairs), pairs
     best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     weights = [[1 + align(x.children, y.children)[0] if x.symbol == y.symbol else 0 for y in b] for x in a]
     for i in range(len(a)):
@@ -117,31 +143,42 @@ def merge(template: Slot, page: Slot) -> None:
 
 
 def content_paths(template: Slot) -> list[str]:
-    """Paths of the slots that hold the article: those marked as such, else the smallest with most varying text."""
+    """Paths of the slots that hold the article: all whose text varies, or those marked as an article.
+
+    The marks count if their slots have most of the text, else they are teasers of other articles.
+    """
     # Too few pages, or copies of one page, cannot tell the template from the content.
     untold = template.pages < 3 or len(template.texts) == 1
-    articles: list[str] = []
+    articles: dict[str, int] = {}
 
     def walk(slot: Slot, path: str) -> None:
         for child in slot.children:
             below = f"{path}>{child.symbol}"
             if child.tag in ARTICLE_TAGS and child.size:
-                articles.append(below)
+                articles[below] = articles.get(below, 0) + child.size
             else:
                 walk(child, below)
 
     walk(template, "")
-    if articles:
-        return sorted(set(articles))
+    if 2 * sum(articles.values()) >= template.size > 0:
+        return sorted(articles)
+    found: set[str] = set()
     path, slot = "", template
     while True:
+        # Text between the children, but for the spaces that join them.
+        direct = slot.size - sum(c.size for c in slot.children) - slot.pages * len(slot.children)
+        if path and direct > 0.2 * slot.size:
+            return sorted(found | {path})
         live = [c for c in slot.children if c.size and (untold or c.pages < 3 or len(c.texts) > 1)]
+        live = [c for c in live if c.tag not in ARTICLE_TAGS]
         inner = max(live, key=lambda c: c.size, default=None)
-        if inner is None or not inner.children and inner.tag not in ("div", "section", "td"):
-            return [path] if path or slot.size else []
-        if inner.size < 0.8 * sum(c.size for c in live):
-            # Several slots share the text: all that vary are content.
-            return sorted({f"{path}>{c.symbol}" for c in live})
+        if inner is None:
+            # Text that stands directly in the element, unless the slots found around it are all there is.
+            return sorted(found | {path}) if path or slot.size else sorted(found)
+        # What stands beside the largest slot, such as a title and a lead, belongs to the article too.
+        found |= {f"{path}>{c.symbol}" for c in live if c.symbol != inner.symbol}
+        if inner.size < 0.8 * sum(c.size for c in live) or not inner.children:
+            return sorted(found | {f"{path}>{inner.symbol}"})
         path, slot = f"{path}>{inner.symbol}", inner
 
 
@@ -196,8 +233,11 @@ def main_texts(
     drawn = F.row_number().over(Window.partitionBy("host").orderBy(F.xxhash64("html"), "page_id"))
     sample = rows.filter("html != ''").withColumn("drawn", drawn).filter(F.col("drawn") <= pages_per_host)
     wrappers = sample.select("host", "html").groupBy("host").applyInPandas(_induce, "host string, wrapper array<string>")
+    # A host may have a great share of all pages, so its pages are dealt to several tasks, each with the wrapper.
+    rows = rows.withColumn("deal", F.pmod(F.xxhash64("page_id"), F.lit(DEALS)))
+    wrappers = wrappers.withColumn("deal", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(DEALS - 1).cast("long"))))
     return (
-        rows.join(wrappers, "host", "left")
+        rows.join(wrappers, ["host", "deal"], "left")
         .select("page_id", "url", "html", "wrapper")
         .mapInArrow(_extract, rows.select("page_id", "url").withColumns({"text": F.lit(""), "n_chars": F.lit(0).cast("long")}).schema)
     )

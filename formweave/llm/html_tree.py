@@ -23,6 +23,8 @@ RAW = frozenset("script style textarea title xmp iframe noembed noframes".split(
 #: An element that its own kind, or a block in the case of a paragraph, ends.
 ENDS_ITSELF = frozenset("li dt dd tr td th option p".split())
 KEEPS_PARAGRAPH = INLINE | VOID | frozenset("button object map ruby rt rp svg".split())
+#: Elements that a page has around or above its own text.
+MAIN = frozenset(["h1", "main"])
 #: Elements nested deeper than this become neighbours.
 DEEPEST = 200
 #: No end tag and no implied end reaches past these.
@@ -30,12 +32,14 @@ SCOPES = frozenset("table ul ol dl article main section aside nav body html div"
 
 
 class Node:
-    """An element: its tag, words of its class, id and role, and its children, which are nodes and strings."""
+    """An element: its tag, the words of each class, id and role, and its children, which are nodes and strings."""
 
-    __slots__ = ("tag", "names", "symbol", "children")
+    __slots__ = ("tag", "names", "symbol", "children", "holds_heading")
 
-    def __init__(self, tag: str, names: frozenset[str] = frozenset(), symbol: str = ""):
+    def __init__(self, tag: str, names: frozenset[tuple[str, ...]] = frozenset(), symbol: str = ""):
         self.tag, self.names, self.symbol, self.children = tag, names, symbol or tag, []
+        #: Whether the page's main heading or main element lies within.
+        self.holds_heading = False
 
 
 def _element(tag: str, rest: str) -> Node:
@@ -43,10 +47,10 @@ def _element(tag: str, rest: str) -> Node:
     if rest and not rest.isspace():
         for name, *values in ATTRIBUTE.findall(rest):
             value = "".join(values).lower()
-            names += re.findall(r"[a-z]+", value) if value else [name.lower()]
+            names += [tuple(re.findall("[a-z]+", n)) for n in value.split()] if value else [(name.lower(),)]
             if name.lower() == "class":
                 classes = ".".join(sorted(value.split()))
-    return Node(tag, frozenset(names), f"{tag}.{classes}" if classes else tag)
+    return Node(tag, frozenset(filter(None, names)), f"{tag}.{classes}" if classes else tag)
 
 
 def parse(html: str) -> Node:
@@ -79,6 +83,9 @@ def parse(html: str) -> Node:
             close(tag, SCOPES)
         node = _element(tag, found["rest"])
         stack[-1].children.append(node)
+        if tag in MAIN:
+            for around in stack:
+                around.holds_heading = True
         if tag in RAW:
             end = re.compile(rf"</{tag}\b[^>]*>|\Z", re.I).search(html, at)
             at = end.end()
