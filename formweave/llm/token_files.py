@@ -131,12 +131,19 @@ def tokenizer_of(file: str) -> WordTokenizer:
 
 
 def write_tokens(
-    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    path: str,
+    tokenizer_file: str,
+    end_id: int,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    order_col: str | None = None,
 ) -> None:
     """Write a new token table at ``path``.
 
     Every text is encoded whole and ended by ``end_id``; null counts as empty. Rows are in ascending
-    order of identifiers, null first, and rows that repeat one in the order of a hash of their text.
+    order of ``order_col``, by default the identifiers, null first; rows that are equal in it are in the
+    order of a hash of their text.
     An empty table gives an empty one. ``tokenizer_file`` must exist on every executor.
     """
 
@@ -165,11 +172,11 @@ def write_tokens(
             yield segment()
 
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"), F.col(order_col or id_col).alias("place"))
     # Without a fixed number of ranges, Spark joins small ones: each segment has a fixed cost.
     (
-        rows.repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", F.xxhash64("text"))
+        rows.repartitionByRange("place")
+        .sortWithinPartitions("place", F.xxhash64("text"))
         .select(F.spark_partition_id().alias("part"), "doc_id", "text")
         .mapInArrow(segments, SEGMENTS)
         .write.parquet(path)
@@ -215,8 +222,9 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return written_tokens(read(spark, folder, "documents"))
 
 
-def written_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+def written_tokens(docs: DataFrame, tokenizer_file: str | None = None, order_col: str | None = None) -> DataFrame:
     """Write ``docs`` to a new token table in the shared folder and read it back."""
     path = new_run_dir(docs.sparkSession, "tokens")
-    write_tokens(docs, path, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)
+    file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    write_tokens(docs, path, file, end_id=1, order_col=order_col)
     return read_tokens(docs.sparkSession, path)

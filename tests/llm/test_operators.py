@@ -86,6 +86,15 @@ def test_similar_documents(docs):
     assert similar_documents(docs.limit(0)).count() == 0
 
 
+def test_a_notice_shared_by_many_makes_no_candidates(spark):
+    from formweave.llm.similar_documents import _candidates, prefixes
+
+    notice = prose(60)
+    rows = [(i, f"{prose(RNG.randint(60, 200))} a{i} {notice} b{i} {prose(20)}") for i in range(1000)]
+    found = prefixes(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    assert _candidates(found.selectExpr("doc_id as node", "n", "rare", "prefix")).count() < 10
+
+
 def test_mix_meets_targets(docs):
     from formweave.llm.mixing import mix_sources
 
@@ -99,6 +108,27 @@ def test_mix_meets_targets(docs):
     assert mix_sources(docs.limit(0), [1], 1.5).taken().count() == 0
 
 
+def test_schedule_points_are_exact_for_any_number_of_slots(spark):
+    from formweave.llm.mixing import GOLDEN, UNIT, point
+
+    slots = [0, 1, 10**9, 10**12 + 7, 2**62]
+    found = spark.createDataFrame([(s,) for s in slots], "slot long").select("slot", point(F.col("slot"))).collect()
+    assert {tuple(r) for r in found} == {(s, s * GOLDEN % UNIT) for s in slots}
+    # Slots beyond a billion still leave no gap as wide as twice their mean distance.
+    n = 2000
+    points = sorted(r[0] for r in spark.range(10**10, 10**10 + n).select(point(F.col("id"))).collect())
+    assert max(b - a for a, b in zip(points, points[1:])) < 2 * UNIT / n
+
+
+def test_a_source_of_one_block_gets_it(spark):
+    from formweave.llm.mixing import _schedule
+
+    slots = [1, 5000, 2, 40_000, 1]
+    sources = spark.createDataFrame(list(enumerate(slots)), "source_no int, slots long")
+    found = _schedule(sources).groupBy("source_no").agg(F.count_distinct("rank"), F.max("rank")).collect()
+    assert {tuple(r) for r in found} == {(i, n, n - 1) for i, n in enumerate(slots)}
+
+
 def test_benchmark_items_are_found_with_edits(spark, docs):
     from formweave.llm.decontaminate import find_items
 
@@ -183,6 +213,17 @@ def test_repeated_passages_stay_once(spark, docs):
     assert remove_repeated_lines(docs).count() == len(TEXTS)
 
 
+def test_a_passage_goes_everywhere_or_nowhere(spark):
+    from formweave.llm.line_dedup import remove_repeated_lines
+
+    for lines, words, goes in ((2, 9, False), (3, 9, True), (2, 25, True)):
+        passage = "\n".join(prose(words) for _ in range(lines))
+        rows = [(i, f"{prose(8)}\n{prose(7)}\n{passage}\n{prose(9)}\n{prose(5)}") for i in range(40)]
+        found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert {r.doc_id for r in found if r.lines_removed} == (set(range(1, 40)) if goes else set())
+        assert {r.lines_removed for r in found} <= {0, lines}
+
+
 def test_every_short_passage_is_found_wherever_it_stands():
     from formweave.llm.line_dedup import line_chunks
 
@@ -210,6 +251,40 @@ def test_main_text_of_pages(spark):
     assert found == want | {20: "", 21: "", 22: "deep"}
 
 
+def main_text_of(pages):
+    from formweave.llm.html_text import extract, induce
+
+    wrapper = induce(pages)
+    return [extract(page, wrapper) for page in pages]
+
+
+def test_title_and_lead_beside_the_body_are_kept():
+    pages = [f"<body><div class=top>Our site</div><h1>T{i}</h1><p class=lead>L{i}</p><div class=body><p>{'w ' * 90}{i}</p></div>" for i in range(5)]
+    assert main_text_of(pages) == [f"T{i} L{i} {'w ' * 90}{i}" for i in range(5)]
+
+
+@pytest.mark.parametrize("around", ["div class=has-sidebar", "div class='page with-sidebar'", "form id=search-form"])
+def test_wrappers_of_the_whole_page_do_not_hide_it(around):
+    inner = "<div class='left-sidebar'>menu {0}</div><article><h1>T{0}</h1><p>text {0}</p></article>"
+    pages = [f"<body><{around}>{inner.format(i)}</{around.split()[0]}>" for i in range(5)]
+    assert main_text_of(pages) == [f"T{i} text {i}" for i in range(5)]
+
+
+def test_teasers_in_article_tags_do_not_replace_the_text():
+    pages = [f"<body><div class=story><p>{'w ' * 90}{i}</p></div><div><article class=card>More {i}</article></div>" for i in range(5)]
+    assert all(text.startswith("w w") and text.split()[89:91] == ["w", str(i)] for i, text in enumerate(main_text_of(pages)))
+
+
+def test_long_pages_of_alternating_blocks_are_aligned_quickly():
+    import time
+
+    pages = ["<body>" + "".join(f"<p>a{i}{k}</p><div>b{i}{k}</div>" for k in range(5000)) for i in range(3)]
+    begin = time.process_time()
+    texts = main_text_of(pages)
+    assert time.process_time() - begin < 20
+    assert texts[1].split() == [f"{x}1{k}" for k in range(5000) for x in "ab"]
+
+
 def test_url_rules_and_templates(spark):
     from formweave.llm.url_filter import RULES, judge_urls
 
