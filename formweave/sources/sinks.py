@@ -1,10 +1,9 @@
 """Writing record tables, reports and JSON-lines exports.
 
-A write is staged in full in a hidden folder at the output location. One small marker file then makes
-it the current table, and only after that do its files take the place of the earlier ones, so any Spark
-reader given the location finds exactly one table. If a job dies while files move, :func:`read_output`
-still reads the whole new table, and the next write finishes the move. The earlier files are moved to a
-hidden folder and never deleted; retention is up to the owner of the location.
+A table is written in full beside its location. Then the earlier table's folder is moved away and the
+new one takes its place: two moves, however many files there are. If a job dies between them,
+:func:`read_output` reads the new table where it was written, and the next write moves it into place.
+Earlier tables stay in hidden folders beside the location and are never deleted; retention is up to its owner.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ from pyspark.sql import functions as F
 
 from formweave.schema import FIELD_LABELS, FIELDS
 
-STAGED, PENDING, REPLACED = "_staged", "_pending", "_replaced"
 # CSV marker for null, so that null and "" stay distinct through a round trip.
 CSV_NULL = "\\N"
 
@@ -27,27 +25,19 @@ EMPTY_POLICIES = ("main", "standalone")
 
 
 def _hadoop(spark: SparkSession, location: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return jvm, fs, path
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
-def _data_files(spark: SparkSession, folder: str) -> list:
-    """The files in ``folder`` that Spark readers see."""
-    _, fs, path = _hadoop(spark, folder)
-    if not fs.exists(path):
-        return []
-    files = [status.getPath() for status in fs.listStatus(path) if status.isFile()]
-    return [f for f in files if f.getName()[0] not in "_."]
+def _exists(spark: SparkSession, location: str) -> bool:
+    fs, path = _hadoop(spark, location)
+    return fs.exists(path)
 
 
-def _move(spark: SparkSession, files: list, folder: str, prefix: str = "") -> None:
-    jvm, fs, path = _hadoop(spark, folder)
-    fs.mkdirs(path)
-    for file in files:
-        if not fs.rename(file, jvm.org.apache.hadoop.fs.Path(path, prefix + file.getName())):
-            raise IOError(f"could not move {file} to {folder}")
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    (fs, source_path), (_, target_path) = _hadoop(spark, source), _hadoop(spark, target)
+    if not fs.rename(source_path, target_path):
+        raise IOError(f"could not move {source} to {target}")
 
 
 def _new_version() -> str:
@@ -55,34 +45,36 @@ def _new_version() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def _beside(location: str, kind: str, version: str) -> str:
+    """A hidden folder next to ``location``: the ``new`` table of a version, or the ``old`` one that it replaced."""
+    parent, name = location.rsplit("/", 1)
+    return f"{parent}/_{name}.{kind}-{version}"
+
+
+def _current(spark: SparkSession, location: str) -> str | None:
+    """The folder of the current table; not ``location`` itself if a job died between its two moves."""
+    if _exists(spark, location):
+        return location
+    fs, parent = _hadoop(spark, location.rsplit("/", 1)[0])
+    start = _beside(location, "old", "").rsplit("/", 1)[1]
+    names = [s.getPath().getName() for s in fs.listStatus(parent)] if fs.exists(parent) else []
+    replaced = [name.removeprefix(start) for name in names if name.startswith(start)]
+    # A table that was replaced by nothing has no new one beside it.
+    staged = _beside(location, "new", max(replaced)) if replaced else None
+    return staged if staged and _exists(spark, staged) else None
+
+
 def _replace(spark: SparkSession, location: str, version: str, empty: bool) -> str | None:
-    """Let the staged ``version``, or nothing, take the place of the output at ``location``."""
-    _finish_moves(spark, location)
-    # A version that was never staged has no files, and stands for no table.
-    _, fs, marker = _hadoop(spark, f"{location}/{PENDING}/{_new_version() if empty else version}")
-    fs.create(marker, False).close()
-    _finish_moves(spark, location)
-    return None if empty else location
-
-
-def _finish_moves(spark: SparkSession, location: str) -> None:
-    """Move the files of a version that is current but not yet in place; repeating it does no harm."""
-    for marker in _data_files(spark, f"{location}/{PENDING}"):
-        version = marker.getName()
-        earlier = [f for f in _data_files(spark, location) if not f.getName().startswith(version)]
-        _move(spark, earlier, f"{location}/{REPLACED}/{version}")
-        _move(spark, _data_files(spark, f"{location}/{STAGED}/{version}"), location, f"{version}-")
-        _move(spark, [marker], f"{location}/{REPLACED}/{PENDING}")
-
-
-def _current_files(spark: SparkSession, location: str) -> list:
-    """The files of the current table, wherever an interrupted move has left them."""
-    files = _data_files(spark, location)
-    for marker in _data_files(spark, f"{location}/{PENDING}"):
-        version = marker.getName()
-        files = [f for f in files if f.getName().startswith(version)]
-        files += _data_files(spark, f"{location}/{STAGED}/{version}")
-    return files
+    """Let the new table of ``version``, or nothing, take the place of the table at ``location``."""
+    current = _current(spark, location)
+    if current not in (None, location):
+        _move(spark, current, location)
+    if current:
+        _move(spark, location, _beside(location, "old", _new_version() if empty else version))
+    if empty:
+        return None
+    _move(spark, _beside(location, "new", version), location)
+    return location
 
 
 def _marked(df: DataFrame) -> DataFrame:
@@ -109,7 +101,7 @@ def write_table(df: DataFrame, location: str, format: str = "parquet", on_empty:
         raise ValueError(f"on_empty must be one of {EMPTY_POLICIES}")
     spark, location = df.sparkSession, location.rstrip("/")
     version = _new_version()
-    target = f"{location}/{STAGED}/{version}"
+    target = _beside(location, "new", version)
     writer = (_marked(df) if format == "csv" else df).write.mode("errorifexists")
     if format == "parquet":
         writer.parquet(target)
@@ -134,14 +126,14 @@ def write_table(df: DataFrame, location: str, format: str = "parquet", on_empty:
 
 def read_output(spark: SparkSession, location: str, format: str = "parquet", schema=None) -> DataFrame | None:
     """Read the current table at ``location``; None when the location holds no output."""
-    files = _current_files(spark, location)
-    if not files:
+    folder = _current(spark, location.rstrip("/"))
+    if folder is None:
         return None
-    table = _read(spark, [f.toString() for f in files], format, schema)
+    table = _read(spark, folder, format, schema)
     return _unmarked(table) if format == "csv" else table
 
 
-def _read(spark: SparkSession, folder: str | list[str], format: str, schema=None) -> DataFrame:
+def _read(spark: SparkSession, folder: str, format: str, schema=None) -> DataFrame:
     reader = spark.read if schema is None else spark.read.schema(schema)
     if format == "csv":
         reader = (
@@ -170,7 +162,7 @@ def write_json(records: DataFrame, location: str) -> str | None:
     lines = json_lines(records)
     spark, location = records.sparkSession, location.rstrip("/")
     version = _new_version()
-    target = f"{location}/{STAGED}/{version}"
+    target = _beside(location, "new", version)
     lines.select("line").write.mode("errorifexists").option("compression", "none").text(target)
     return _replace(spark, location, version, _read(spark, target, "text").isEmpty())
 

@@ -119,30 +119,41 @@ def test_write_table_is_lossless_and_replaces(spark, fmt):
     assert plain.count() == len(rows) and plain.columns == df.columns
 
 
-@pytest.mark.parametrize("moves", range(4))
-def test_interrupted_replacement_loses_nothing(spark, monkeypatch, moves):
+@pytest.mark.parametrize("moves", range(2))
+def test_interrupted_replacement_leaves_one_whole_table(spark, monkeypatch, moves):
     from formweave.sources import sinks
 
     location = new_run_dir(spark, "test_interrupted")
-    write_table(spark.range(5).repartition(2), location)
+    write_table(spark.range(5).repartition(7), location)
     move, done = sinks._move, []
 
-    def failing(session, files, *rest):
-        for file in files:
-            if len(done) == moves:
-                raise IOError("the job died here")
-            done.append(file)
-            move(session, [file], *rest)
+    def failing(*args):
+        if len(done) == moves:
+            raise IOError("the job died here")
+        done.append(args)
+        move(*args)
 
     monkeypatch.setattr(sinks, "_move", failing)
     with pytest.raises(IOError):
-        write_table(spark.range(10, 17).repartition(2), location)
+        write_table(spark.range(10, 17).repartition(7), location)
     monkeypatch.undo()
-    assert sorted(r.id for r in read_output(spark, location).collect()) == list(range(10, 17))
+    kept = range(10, 17) if moves else range(5)
+    assert sorted(r.id for r in read_output(spark, location).collect()) == list(kept)
     write_table(spark.range(3), location)
     assert spark.read.parquet(location).count() == read_output(spark, location).count() == 3
 
 
+def test_a_replacement_needs_two_moves(spark, monkeypatch):
+    from formweave.sources import sinks
+
+    location = new_run_dir(spark, "test_moves")
+    write_table(spark.range(50), location)
+    move, moves = sinks._move, []
+    monkeypatch.setattr(sinks, "_move", lambda *args: (moves.append(args), move(*args)))
+    write_table(spark.range(50).repartition(9), location)
+    assert len(moves) == 2
+
+
 @pytest.mark.parametrize("fmt", ["parquet", "csv", "json"])
 def test_no_rows_leave_nothing(spark, fmt):
     location = new_run_dir(spark, "test_nothing")
