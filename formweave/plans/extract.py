@@ -24,7 +24,7 @@ from formweave.operators import lines as L
 from formweave.operators import positional as P
 from formweave.operators import tables as T
 from formweave.operators.records import dedupe_by_file_name, drop_failed, pivot_records
-from formweave.operators.routing import doc_type
+from formweave.operators.routing import doc_type, standalone_type
 from formweave.schema import FIELDS, NEW, NUMBERED, OLD, PDF_TABLE, PDF_TEXT
 from formweave.sources.docx import decode_docx
 from formweave.sources.pages import first_pages, first_pages_from_summary
@@ -54,19 +54,23 @@ def build_docs(files: DataFrame, pages: DataFrame | None, summary: DataFrame | N
 
 
 def store_docs(files: DataFrame, pages: DataFrame | None, location: str, summary: DataFrame | None = None) -> DataFrame:
-    """Build, route (in both modes) and store the documents once; returns the stored table.
+    """Build, route and store the documents once; returns the stored table.
 
-    The table is partitioned by the layout tag of both modes (``doc_type``, then
-    ``compat_doc_type``), so a branch's filter on either tag prunes to its own folders.
-    Storing runs the decoding exactly once and cuts the lineage back to the raw bytes.
+    See :func:`store_routed`. Storing runs the decoding exactly once and cuts the lineage back to the raw bytes.
     """
     return store_routed(build_docs(files, pages, summary), location)
 
 
 def store_routed(docs: DataFrame, location: str) -> DataFrame:
-    """Route ``docs`` in both modes and store them partitioned by both layout tags; returns the stored table."""
-    routed = docs.withColumn("doc_type", doc_type(False)).withColumn("compat_doc_type", doc_type(True))
-    routed.write.mode("errorifexists").partitionBy("doc_type", "compat_doc_type").parquet(location)
+    """Store ``docs`` partitioned by the layout tags of the default, compat and standalone extraction.
+
+    A branch's filter on any tag prunes to its own folders. Documents are dealt by layout before they are
+    written, so the number of files follows the size of the data; large layouts are split again.
+    """
+    tags = {"doc_type": doc_type(False), "compat_doc_type": doc_type(True), "standalone_doc_type": standalone_type()}
+    # Each tag is computed from the document alone, so none may replace another's input.
+    routed = docs.select("*", *[tag.alias(name) for name, tag in tags.items()])
+    routed.hint("rebalance", *tags).write.mode("errorifexists").partitionBy(*tags).parquet(location)
     return docs.sparkSession.read.schema(routed.schema).parquet(location)
 
 

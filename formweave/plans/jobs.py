@@ -18,6 +18,7 @@ from formweave.operators import positional as P
 from formweave.operators import reports as R
 from formweave.operators import routing as RT
 from formweave.operators import tables as T
+from formweave.operators.days import venue_calendar
 from formweave.operators.labels import unknown_labels
 from formweave.operators.records import drop_failed, limit_documents, pivot_records
 from formweave.plans import extract as X
@@ -507,12 +508,11 @@ def standalone_extract_job(spark: SparkSession, folder: str) -> DataFrame:
     c, rules = _setup(spark, folder)
     docs = _stored_docs(spark, c)
     run = new_run_dir(spark, "standalone")
-    write_table(R.processing_status(S.standalone_all(docs, rules)), f"{run}/status", on_empty="standalone")
+    write_table(R.processing_status(S.with_standalone_type(docs)), f"{run}/status", on_empty="standalone")
     write_table(S.standalone_extract(docs, rules), f"{run}/records", on_empty="standalone")
     return read_output(spark, f"{run}/records")
 
 
-
 def export_batch_job(spark: SparkSession, folder: str) -> DataFrame:
     """The export sheet of the record table: file name, layout tag and the 13 labelled fields."""
     return R.report_rows(_extract(spark, folder))
@@ -520,8 +520,8 @@ def export_batch_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def processing_status_job(spark: SparkSession, folder: str) -> DataFrame:
     """One status row per scanned document: processed, or the decode error message."""
-    c, rules = _setup(spark, folder)
-    return R.processing_status(X.extract_all(_stored_docs(spark, c), rules))
+    c = Corpus(spark, folder)
+    return R.processing_status(RT.route_documents(X.build_docs(c.files, c.pages)))
 
 
 # Deliveries
@@ -545,6 +545,11 @@ def distinct_requests_job(spark: SparkSession, folder: str) -> DataFrame:
     return _saved(H.distinct_requests(records), spark, "distinct_requests")
 
 
+def venue_calendar_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many requests and departments want the venue on each day."""
+    return venue_calendar(distinct_requests_job(spark, folder))
+
+
 def unknown_labels_job(spark: SparkSession, folder: str) -> DataFrame:
     """Row labels of submitted forms that no keyword recognises, with how often they occur."""
     c = Corpus(spark, folder)

@@ -14,14 +14,13 @@ from formweave.functions import responsible_phone, schedule_tokens
 from formweave.operators import lines as L
 from formweave.operators import tables as T
 from formweave.operators.records import drop_failed, pivot_records
-from formweave.operators.routing import standalone_type
 from formweave.plans.extract import Rules, positional_branch
 from formweave.schema import FIELDS, TABLE_FORM, TEXT_FORM
 
 
 def with_standalone_type(docs: DataFrame) -> DataFrame:
     """Stored docs with ``doc_type`` set to the standalone layout tag."""
-    return docs.withColumn("doc_type", standalone_type())
+    return docs.withColumn("doc_type", F.col("standalone_doc_type"))
 
 
 def section_values(docs: DataFrame, keyword_rules: DataFrame) -> DataFrame:
