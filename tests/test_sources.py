@@ -104,6 +104,24 @@ def test_scan_folder(spark, tmp_path):
     got = sorted((r["path"], r["format"]) for r in scan_folder(spark, str(root)).collect())
     assert got == [("2025 год/05 май/а б.pdf", "pdf"), ("2025 год/x.docx", "docx")]
     assert scan_folder(spark, str(tmp_path / "missing")).count() == 0
+    content = {r["file_name"]: bytes(r["content"]) for r in scan_folder(spark, f"file://{root}").collect()}
+    assert content == {"а б.pdf": b"%PDF", "x.docx": (root / "2025 год" / "x.docx").read_bytes()}
+
+
+def test_folder_files_are_complete(spark, tmp_path):
+    from formweave.sources.scan import folder_files
+
+    names = ["a.pdf", "_a.pdf", ".a.docx", "~$a.docx", "_old/b.pdf", ".x/~y/c 100%.docx", "d.PDF", "e.txt", "_empty/f/no"]
+    for i, name in enumerate(names):
+        file = tmp_path / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(b"x" * i)
+        os.utime(file, (1_700_000_000 + i + 0.75,) * 2)
+    for root in (str(tmp_path), f"file:{tmp_path}/", f"file://{tmp_path}"):
+        found = folder_files(spark, root).selectExpr("path", "file_name", "length", "unix_micros(modified_at)").collect()
+        want = [(n, n.split("/")[-1], i, (1_700_000_000 + i) * 1_000_000) for i, n in enumerate(names[:6])]
+        assert sorted(map(tuple, found)) == sorted(want)
+    assert folder_files(spark, str(tmp_path / "missing")).count() == 0
 
 
 @pytest.mark.parametrize("fmt", ["parquet", "csv"])
