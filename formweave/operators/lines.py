@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formweave.functions import WS, strip_whitespace
-from formweave.operators.joins import exact_keyword_hits, fits_broadcast, keyword_condition
+from formweave.operators.joins import exact_keyword_hits, fits_broadcast, keyword_condition, keyword_hits
 
 # Leading colons and whitespace removed from the value that follows a label.
 _LEAD = r"\A[:" + WS[1:-1] + r"]+"
@@ -37,6 +37,23 @@ def numbered_items(lines: DataFrame) -> DataFrame:
     return items.select("path", "line_no", F.get("parts", 0).alias("code"), F.get("parts", 2).alias("value"))
 
 
+def captioned_items(lines: DataFrame, item_rules: DataFrame) -> DataFrame:
+    """Items of numbered forms that lost their pipes: a known code, white space, its caption, and a value.
+
+    Code and caption match literally; of several codes that fit, the longest counts. Colons and white space
+    before the value are dropped, and a line without a value is no item. Columns as in :func:`map_item_codes`.
+    """
+    rules = item_rules.select(F.col("code").alias("keyword"), "caption", "field")
+    rest = F.substr("line", F.length("keyword") + 1)
+    caption_on = F.regexp_replace(rest, r"\A" + WS + "++", "")
+    value = F.regexp_replace(F.substr(caption_on, F.length("caption") + 1), _LEAD, "")
+    fits = (caption_on != rest) & caption_on.startswith(F.col("caption"))
+    found = keyword_hits(lines, ["line"], rules, prefix=True).filter(fits)
+    item = F.struct(F.col("keyword").alias("code"), "field", value.alias("value"))
+    items = found.groupBy("path", "line_no").agg(F.max_by(item, F.length("keyword")).alias("item"))
+    return items.select("path", "line_no", "item.*").filter("value != ''")
+
+
 def map_item_codes(items: DataFrame, item_rules: DataFrame) -> DataFrame:
     """Look item codes up in the item rules by exact string equality; unknown codes are dropped."""
     codes = item_rules.select("code", "field")

@@ -23,6 +23,7 @@ from formweave.operators.labels import unknown_labels
 from formweave.operators.records import drop_failed, limit_documents, pivot_records
 from formweave.plans import extract as X
 from formweave.plans import history as H
+from formweave.plans import recover as RC
 from formweave.plans import standalone as S
 from formweave.plans import store as ST
 from formweave.schema import (
@@ -555,3 +556,10 @@ def unknown_labels_job(spark: SparkSession, folder: str) -> DataFrame:
     c = Corpus(spark, folder)
     docx = load_docx_tables(_scanned(c), new_run_dir(spark, "docx_tables"))
     return unknown_labels(docx.unionByName(_first_pages(c)), c.keyword_rules)
+
+
+def recover_unread_forms_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The requests that extraction leaves blank, read another way."""
+    c, rules = _setup(spark, folder)
+    docs = _stored_docs(spark, c)
+    return RC.recover_unread_forms(docs, _scanned(c), rules, new_run_dir(spark, "unread_docs"))

@@ -59,16 +59,12 @@ def _paragraph_text(paragraph: ET.Element) -> str:
     return "".join(parts)
 
 
-def docx_tables(content: bytes, by_column: bool = False) -> Grid:
-    """The top-level tables of a DOCX package as rows of cell texts; raises on an unreadable package.
-
-    Rows list their cells as stored or, ``by_column``, one text for each grid column that they cover,
-    so that merged cells do not shift those behind them.
+def _body_blocks(content: bytes) -> Iterator[ET.Element]:
+    """The top-level blocks of a DOCX package's body in order; raises on an unreadable package.
 
-    The main part is parsed as a stream, and each block of the body is released once it is read, so
-    memory follows the largest table and not the whole document.
+    The main part is parsed as a stream, and each block is released once it is read, so memory
+    follows the largest block and not the whole document.
     """
-    grid: Grid = []
     open_elements: list[ET.Element] = []
     has_body = False
     with zipfile.ZipFile(io.BytesIO(content)) as package, package.open(_main_part(package)) as part:
@@ -79,12 +75,25 @@ def docx_tables(content: bytes, by_column: bool = False) -> Grid:
                 continue
             open_elements.pop()
             if len(open_elements) == 2 and open_elements[1].tag == W + "body":
-                if element.tag == W + "tbl":
-                    grid.append(_column_rows(element) if by_column else _table_rows(element))
+                yield element
                 open_elements[1].remove(element)
     if not has_body:
         raise ValueError("main document part has no body")
-    return grid
+
+
+def docx_tables(content: bytes, by_column: bool = False) -> Grid:
+    """The top-level tables of a DOCX package as rows of cell texts; raises on an unreadable package.
+
+    Rows list their cells as stored or, ``by_column``, one text for each grid column that they cover,
+    so that merged cells do not shift those behind them.
+    """
+    rows = _column_rows if by_column else _table_rows
+    return [rows(block) for block in _body_blocks(content) if block.tag == W + "tbl"]
+
+
+def docx_paragraphs(content: bytes) -> str:
+    """The texts of a DOCX package's paragraphs outside tables, one per line; raises on an unreadable package."""
+    return "\n".join(_paragraph_text(block) for block in _body_blocks(content) if block.tag == W + "p")
 
 
 def _cell_text(cell: ET.Element) -> str:
@@ -137,6 +146,11 @@ def docx_grid_decoder(content: bytes) -> Decoded:
     return None, None, docx_tables(content, by_column=True)
 
 
+def docx_text_decoder(content: bytes) -> Decoded:
+    """Decoder that reads a DOCX file like a page of text, without its tables."""
+    return 1, docx_paragraphs(content), []
+
+
 _ARROW_SCHEMA = pa.schema(
     [
         ("path", pa.string()),
