@@ -93,7 +93,7 @@ class WordTokenizer:
         begins[1:] = (kind[1:] ^ kind[:-1] == 1) | ~inside[:-1]
         begins[offsets[:-1][offsets[:-1] < len(data)]] = True
         starts = np.flatnonzero(begins[inside])
-        kept = np.concatenate([[0], np.cumsum(inside)])[offsets]
+        kept = np.concatenate([[0], np.cumsum(inside, dtype=np.int32)], dtype=np.int32)[offsets]
         ends = pa.py_buffer(np.append(starts, kept[-1]).astype(np.int32))
         return pa.StringArray.from_buffers(len(starts), ends, pa.py_buffer(data[inside])), np.searchsorted(starts, kept)
 
@@ -104,7 +104,8 @@ class WordTokenizer:
             return np.fromiter(chain.from_iterable(ids), np.uint32), np.array([len(i) for i in ids], np.int64)
         words, bounds = self.words(texts)
         distinct = words.dictionary_encode()
-        names = distinct.dictionary.to_pylist()
+        # By way of numpy, Arrow makes all strings at once, many times faster than one by one.
+        names = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED:
             self.forget()
         numbers = list(map(self.known.get, names))
