@@ -70,16 +70,19 @@ class WordTokenizer:
         return [token.id for token in self.tokenizer.model.tokenize(word)]
 
     def forget(self) -> None:
-        #: The number of each known word, and where its ids begin among those of all known words.
-        self.known: dict[str, int] = {}
-        self.begins, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+        #: The known words, and where the ids of each begin among those of all. Arrow holds a word in a tenth of the
+        #: memory that a dictionary of strings takes.
+        self.known = pa.array([], pa.string())
+        self.begins, self.ids = np.zeros(1, np.int32), np.zeros(0, np.uint32)
 
-    def learn(self, words: list[str]) -> None:
+    def learn(self, new: pa.Array) -> None:
+        # By way of numpy, Arrow makes all strings at once, many times faster than one by one.
+        words = new.to_numpy(zero_copy_only=False).tolist()
         direct = [self.direct and w.isascii() and w.isalpha() and w.islower() for w in words]
         others = iter(self.whole([w for w, d in zip(words, direct) if not d]))
         ids = [self.plain(w) if d else next(others) for w, d in zip(words, direct)]
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.begins = np.concatenate([self.begins, self.begins[-1] + np.cumsum([len(i) for i in ids], dtype=np.int64)])
+        self.known = pa.concat_arrays([self.known, new])
+        self.begins = np.concatenate([self.begins, self.begins[-1] + np.cumsum([len(i) for i in ids], dtype=np.int32)])
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
 
     def words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -93,7 +96,9 @@ class WordTokenizer:
         begins[1:] = (kind[1:] ^ kind[:-1] == 1) | ~inside[:-1]
         begins[offsets[:-1][offsets[:-1] < len(data)]] = True
         starts = np.flatnonzero(begins[inside])
-        kept = np.concatenate([[0], np.cumsum(inside, dtype=np.int32)], dtype=np.int32)[offsets]
+        before = np.zeros(len(data) + 1, np.int32)
+        np.cumsum(inside, out=before[1:])
+        kept = before[offsets]
         ends = pa.py_buffer(np.append(starts, kept[-1]).astype(np.int32))
         return pa.StringArray.from_buffers(len(starts), ends, pa.py_buffer(data[inside])), np.searchsorted(starts, kept)
 
@@ -104,19 +109,22 @@ class WordTokenizer:
             return np.fromiter(chain.from_iterable(ids), np.uint32), np.array([len(i) for i in ids], np.int64)
         words, bounds = self.words(texts)
         distinct = words.dictionary_encode()
-        # By way of numpy, Arrow makes all strings at once, many times faster than one by one.
-        names = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED:
             self.forget()
-        numbers = list(map(self.known.get, names))
-        if new := [name for name, number in zip(names, numbers) if number is None]:
-            self.learn(new)
-            numbers = list(map(self.known.get, names))
-        number = np.array(numbers, np.int64)[distinct.indices.to_numpy()]
+        numbers = pc.index_in(distinct.dictionary, value_set=self.known)
+        new = numbers.is_null()
+        numbers = numbers.fill_null(0).to_numpy().copy()
+        if pc.any(new).as_py():
+            numbers[new.to_numpy(zero_copy_only=False)] = np.arange(pc.sum(new).as_py()) + len(self.known)
+            self.learn(distinct.dictionary.filter(new))
+        number = numbers[distinct.indices.to_numpy()]
         begins = self.begins[number]
         lengths = self.begins[number + 1] - begins
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        at = np.arange(ends[-1]) + np.repeat(begins - ends[:-1], lengths)
+        # Texts have fewer ids than bytes, and an Arrow column of them less than 2 GB.
+        ends = np.zeros(len(lengths) + 1, np.int32)
+        np.cumsum(lengths, out=ends[1:])
+        at = np.repeat(begins - ends[:-1], lengths)
+        at += np.arange(ends[-1], dtype=np.int32)
         sizes = np.diff(ends[bounds]) + 1
         out = np.full(int(ends[-1]) + len(texts), end_id, np.uint32)
         own = np.ones(len(out), bool)
@@ -153,7 +161,8 @@ def write_tokens(
         doc_ids, lengths, ids, before, part = [], [], [], 0, 0
 
         def segment() -> pa.RecordBatch:
-            blocks, checks = encode(np.concatenate(ids), tokenizer.width)
+            ids[:] = [np.concatenate(ids)]  # not held twice while they are coded
+            blocks, checks = encode(ids[0], tokenizer.width)
             sizes = np.concatenate(lengths)
             values = [part, before, tokenizer.width, pa.concat_arrays(doc_ids), sizes, checks, blocks]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, _TYPES)], _NAMES)
