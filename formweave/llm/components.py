@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from formweave.llm.tables import stored
 
+#: Links that a file of a round holds, about. On a local file system each new file starts a process of its own to
+#: set its permissions, so a few links must not end in as many files as there are shuffle partitions.
+FILE_LINKS = 1_000_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (columns ``a, b``); a component is its smallest node.
@@ -18,7 +22,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     greater, smaller = F.greatest("a", "b"), F.least("a", "b")
     links = links.select(greater.alias("a"), smaller.alias("b")).filter("a != b").distinct()
     links = stored(links, "links")
-    before = None
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    before, n = None, links.count()
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
@@ -26,13 +31,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = links.filter("a != b").distinct()
         least = links.groupBy("a").agg(F.min("b").alias("least"))
         hung = links.join(least, "a").select("a", "b", "least")
-        links = stored(
-            hung.select("a", F.col("least").alias("b")).union(hung.select("b", "least")).filter("a != b").distinct(), "links"
-        )
+        links = hung.select("a", F.col("least").alias("b")).union(hung.select("b", "least")).filter("a != b").distinct()
+        links = stored(links.coalesce(max(cores, n // FILE_LINKS)), "links")
         now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == before:
             break
-        before = now
+        before, n = now, now[0]
     # Every node now hangs directly on the smallest of its component.
     nodes = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return nodes.union(links.select("b", "b").distinct())

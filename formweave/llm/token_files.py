@@ -30,6 +30,8 @@ SEGMENTS = "part int, before long, width int, doc_ids array<long>, lengths array
 TOKENS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 #: Ids after which a segment ends, at the end of a document.
 SEGMENT_IDS = 4_000_000
+#: Bytes of text encoded at once; a worker takes about 40 times as much memory while it works on them.
+TEXT_BYTES = 2_000_000
 #: Words whose ids a Python process remembers before it starts afresh.
 REMEMBERED = 600_000
 #: ASCII letters are 2 and other ASCII characters 3, so that only these two differ by one bit; apostrophes may
@@ -168,7 +170,7 @@ def write_tokens(
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, _TYPES)], _NAMES)
 
         for batch in batches:
-            for at, texts in slices(batch.column(2)):
+            for at, texts in slices(batch.column(2), TEXT_BYTES):
                 part = batch.column(0)[0].as_py()
                 found, sizes = tokenizer.encode(texts, end_id)
                 doc_ids.append(batch.column(1).slice(at, len(texts)))
